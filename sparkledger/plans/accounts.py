@@ -510,3 +510,14 @@ def run_clean_branches(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_clean_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return cards.clean_transactions(cards.read_transaction_feed(spark, folder))
+
+
+# Sampling ----------------------------------------------------------------------------------
+
+
+def run_sample_customers(spark: SparkSession, folder: str, n: int = 100, seed: int = 42) -> DataFrame:
+    return ordering.sample_rows(cards.read_customer_feed(spark, folder), "ssn", n, seed, "sample_rank")
+
+
+def run_shuffle_customers(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    return ordering.shuffle_rows(cards.read_customer_feed(spark, folder), "ssn", seed, "shuffle_pos")
