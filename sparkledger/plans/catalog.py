@@ -25,9 +25,6 @@ MOVIE = (
     " rating string, description string"
 )
 COLLECTION = f"genre array<struct<_category string, decade array<struct<_years string, movie array<struct<{MOVIE}>>>>>>, _corrupt_record string"
-BOOK_RECORD = StructType.fromDDL(
-    "doc_id bigint, pos int, category string, title string, lang string, author string, year int, price decimal(8,2)"
-)
 
 
 def read_docs(spark: SparkSession, folder: str) -> DataFrame:

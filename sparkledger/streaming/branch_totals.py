@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
 from sparkledger.operators import maintain
 from sparkledger.operators.stats import cents
@@ -23,7 +23,13 @@ from sparkledger.streaming.common import parquet_stream, run_until_caught_up, si
 KEYS = ["branch_code", "year", "month", "day"]
 TOTALS = TableSpec(
     "branch_daily_totals",
-    StructType.fromDDL("branch_code bigint, year int, month int, day int, txn_count bigint, total_value decimal(18,2)"),
+    StructType(
+        [
+            StructField("branch_code", LongType()), StructField("year", IntegerType()), StructField("month", IntegerType()),
+            StructField("day", IntegerType()), StructField("txn_count", LongType()),
+            StructField("total_value", DecimalType(18, 2)),
+        ]
+    ),
     tuple(KEYS),
 )
 
