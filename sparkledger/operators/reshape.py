@@ -15,10 +15,10 @@ def series_long(df: DataFrame, ids: Sequence[str], measures: Sequence[str], name
 
 
 def stack_series(df: DataFrame, x: str, layer: str, value: str) -> DataFrame:
-    """Lower and upper edge of each layer of a stacked bar at every x, layers ascending.
+    """Lower and upper edge of each layer of a stacked bar at every x, layers ascending (NULL last).
 
     The window is partitioned by x, so only one x's already-aggregated layers share a task.
     """
-    w = Window.partitionBy(x).orderBy(F.col(layer).asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    w = Window.partitionBy(x).orderBy(F.col(layer).asc_nulls_last()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     upper = F.sum(value).over(w)
     return df.withColumn("upper_edge", upper).withColumn("lower_edge", F.col("upper_edge") - F.col(value))
