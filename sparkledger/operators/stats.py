@@ -9,7 +9,7 @@ exception that needs the sorted values; they use the distributed numbering of
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -239,3 +239,55 @@ def lenient_average(df: DataFrame, by: Sequence[str], text_col: str) -> DataFram
         F.avg("_p").alias("valid_mean"),
         F.count_if(F.col("_p").isNull()).alias("skipped"),
     )
+
+
+def global_aggregate(df: DataFrame, col: str) -> DataFrame:
+    """Whole-table count, mean, min, max and exact (cents) sum of one column."""
+    v = F.col(col)
+    return df.agg(
+        F.count(v).alias("n_values"), F.avg(v).alias("mean_value"), F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"), sum_cents(v).alias("total_value"),
+    )
+
+
+def group_aggregate(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Rows, exact sum, max and mean of one column per group; NULL keys form their own group."""
+    v = F.col(col)
+    return df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), sum_cents(v).alias("total_value"), F.max(v).alias("max_value"),
+        F.avg(v).alias("mean_value"),
+    )
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], cols: Mapping[str, str]) -> DataFrame:
+    """Exact distinct counts per group: output name -> counted column."""
+    return df.groupBy(*keys).agg(*[F.count_distinct(c).alias(name) for name, c in cols.items()])
+
+
+def filtered_sum(df: DataFrame, keys: Sequence[str], col: str, condition: Column, name: str) -> DataFrame:
+    """Exact sum of rows meeting a condition per group; groups without a match keep NULL."""
+    return df.groupBy(*keys).agg(F.sum(F.when(condition, cents(col))).cast("decimal(18,2)").alias(name))
+
+
+def row_of_max(value: str | Column, label: str | Column) -> Column:
+    """Aggregate: the label at which a value peaks over non-NULL values; the latest label wins ties."""
+    v = F.col(value) if isinstance(value, str) else value
+    lab = F.col(label) if isinstance(label, str) else label
+    return F.max(F.when(v.isNotNull(), F.struct(v.alias("v"), lab.alias("label"))))["label"]
+
+
+def numeric_summary(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """Per group: mean, exact median, population deviation, min and max of non-NULL values."""
+    v = F.col(col)
+    rows = df.where(v.isNotNull())
+    base = rows.groupBy(*keys).agg(
+        F.avg(v).alias("mean_value"), F.stddev_pop(v).alias("std_pop"), F.min(v).alias("min_value"),
+        F.max(v).alias("max_value"),
+    )
+    med = exact_quantiles(rows, col, {"median_value": 0.5}, by=keys)
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & base[k].eqNullSafe(med[k])
+    return base.join(med, cond).select(
+        *[base[k] for k in keys], "mean_value", "median_value", "std_pop", "min_value", "max_value"
+    )

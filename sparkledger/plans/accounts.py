@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkledger.operators import maintain, ordering, stats
+from sparkledger.functions import nested
+from sparkledger.operators import maintain, ordering, relational, stats
 from sparkledger.plans import cards
 
 TXN_OUT = ["transaction_id", "credit_card_no", "transaction_type", "transaction_value", "day", "month", "year"]
@@ -33,12 +34,6 @@ def _customers(spark: SparkSession, folder: str) -> DataFrame:
     return cards.current_customers(cards.read_customer_feed(spark, folder))
 
 
-def day_key(year, month, day):
-    """(year, month, day) as one comparable integer; impossible days such as 31 April compare
-    between their neighbours."""
-    return F.col(year) * 10000 + F.col(month) * 100 + F.col(day)
-
-
 # Lookups and filters -----------------------------------------------------------------------
 
 
@@ -58,12 +53,8 @@ def transactions_between(
 ) -> DataFrame:
     """A known customer's transactions with (year, month, day) between two bounds inclusive,
     newest first. Bounds are compared as triples, so 31 April is a valid end."""
-    lo = start[0] * 10000 + start[1] * 100 + start[2]
-    hi = end[0] * 10000 + end[1] * 100 + end[2]
     known = customer_feed.where(F.col("ssn") == ssn).select(F.col("ssn").alias("cust_ssn")).distinct()
-    rows = loaded.where((F.col("cust_ssn") == ssn) & day_key("year", "month", "day").between(lo, hi))
-    # The plain year range lets the scan skip row groups by statistics.
-    rows = rows.where(F.col("year").between(start[0], end[0]))
+    rows = relational.filter_date_parts(loaded.where(F.col("cust_ssn") == ssn), "year", "month", "day", start, end)
     return rows.join(known, "cust_ssn", "left_semi").select(*TXN_OUT).orderBy(
         F.col("year").desc(), F.col("month").desc(), F.col("day").desc()
     )
@@ -78,13 +69,8 @@ def card_matches_customer(transaction_feed: DataFrame, customer_feed: DataFrame)
     """Each distinct (card, customer) pair used in transactions, flagged when the customer
     feed holds exactly that pair (no normalisation of dashed card numbers)."""
     pairs = transaction_feed.select("credit_card_no", "cust_ssn").distinct()
-    known = (
-        customer_feed.select("credit_card_no", F.col("ssn").alias("cust_ssn")).distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    return pairs.join(known, ["credit_card_no", "cust_ssn"], "left").select(
-        "credit_card_no", "cust_ssn", F.coalesce(F.col("_known"), F.lit(False)).alias("matched")
-    )
+    known = customer_feed.select("credit_card_no", F.col("ssn").alias("cust_ssn"))
+    return relational.match_exists(pairs, known, ["credit_card_no", "cust_ssn"])
 
 
 def run_card_matches_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +80,7 @@ def run_card_matches_customer(spark: SparkSession, folder: str) -> DataFrame:
 def customer_lookup(customers: DataFrame, ssns: Sequence[int]) -> DataFrame:
     """Current rows for requested keys; unknown keys give no row. The key filter is pushed
     below the per-customer aggregate down to the scan."""
-    return customers.where(F.col("ssn").isin(list(ssns))).select(
+    return relational.lookup_by_key(customers, "ssn", ssns).select(
         "ssn", "first_name", "last_name", "address", "cust_zip", "last_updated"
     )
 
@@ -105,8 +91,8 @@ def run_customer_lookup_by_ssn(spark: SparkSession, folder: str, ssns: Sequence[
 
 def exclude_types(loaded: DataFrame, types: Sequence[str]) -> DataFrame:
     """Transactions whose type is not listed (exact text); a NULL type is kept."""
-    keep = ~F.coalesce(F.col("transaction_type").isin(list(types)), F.lit(False))
-    return loaded.where(keep).select("transaction_id", "transaction_type", "transaction_value")
+    kept = relational.filter_in(loaded, "transaction_type", types, negate=True)
+    return kept.select("transaction_id", "transaction_type", "transaction_value")
 
 
 def run_exclude_test_transactions(spark: SparkSession, folder: str, types: Sequence[str] = ("Test",)) -> DataFrame:
@@ -157,7 +143,7 @@ def run_transaction_at_position(spark: SparkSession, folder: str, position: int
 
 def transaction_types_sorted(transaction_feed: DataFrame) -> DataFrame:
     """Distinct transaction types as exact text, ascending by code point, NULL first."""
-    return transaction_feed.select("transaction_type").distinct().orderBy(F.col("transaction_type").asc_nulls_first())
+    return relational.distinct_values(transaction_feed, "transaction_type")
 
 
 def run_transaction_types_sorted(spark: SparkSession, folder: str) -> DataFrame:
@@ -238,13 +224,11 @@ def spend_type_map(loaded: DataFrame) -> DataFrame:
     per_type = loaded.groupBy("cust_ssn", "transaction_type").agg(F.count(F.lit(1)).alias("n"))
     per_type = per_type.where(F.col("transaction_type").isNotNull())
     grouped = per_type.groupBy("cust_ssn").agg(
-        F.collect_list(F.struct((-F.col("n")).alias("neg"), F.col("transaction_type").alias("t"), F.col("n").alias("n"))).alias("e")
+        F.collect_list(F.struct(F.col("transaction_type").alias("t"), F.col("n").alias("n"))).alias("e")
     )
-    ranked = F.transform(F.array_sort("e"), lambda x: x["t"])
-    return grouped.select(
-        "cust_ssn",
-        F.map_from_entries(F.transform("e", lambda x: F.struct(x["t"], x["n"]))).alias("type_counts"),
-        ranked.alias("types_by_count"),
+    counts = F.map_from_entries(F.transform("e", lambda x: F.struct(x["t"], x["n"])))
+    return grouped.select("cust_ssn", counts.alias("type_counts")).select(
+        "cust_ssn", "type_counts", nested.map_entries_by_value(F.col("type_counts")).alias("types_by_count")
     ).select(
         "cust_ssn", "type_counts", "types_by_count", F.element_at("types_by_count", 1).alias("top_type"),
         F.map_contains_key("type_counts", "Test").alias("has_test"),
@@ -319,11 +303,7 @@ def run_branch_totals_all_branches(spark: SparkSession, folder: str) -> DataFram
 
 
 def branch_type_aggregates(loaded: DataFrame) -> DataFrame:
-    v = F.col("transaction_value")
-    return loaded.groupBy("branch_code", "transaction_type").agg(
-        F.count(F.lit(1)).alias("n"), stats.sum_cents(v).alias("total_value"), F.max(v).alias("max_value"),
-        F.avg(v).alias("mean_value"),
-    )
+    return stats.group_aggregate(loaded, ["branch_code", "transaction_type"], "transaction_value")
 
 
 def run_branch_type_aggregates(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,9 +312,7 @@ def run_branch_type_aggregates(spark: SparkSession, folder: str) -> DataFrame:
 
 def healthcare_sum_per_branch(loaded: DataFrame, kind: str = "Healthcare") -> DataFrame:
     """Per branch, the exact total of one transaction type; NULL when the branch has none."""
-    return loaded.groupBy("branch_code").agg(
-        F.sum(F.when(F.col("transaction_type") == kind, stats.cents("transaction_value"))).cast("decimal(18,2)").alias("healthcare_total")
-    )
+    return stats.filtered_sum(loaded, ["branch_code"], "transaction_value", F.col("transaction_type") == kind, "healthcare_total")
 
 
 def run_healthcare_sum_per_branch(spark: SparkSession, folder: str) -> DataFrame:
@@ -342,8 +320,8 @@ def run_healthcare_sum_per_branch(spark: SparkSession, folder: str) -> DataFrame
 
 
 def distinct_cards_per_branch(transaction_feed: DataFrame) -> DataFrame:
-    return transaction_feed.groupBy("branch_code").agg(
-        F.count_distinct("credit_card_no").alias("distinct_cards"), F.count_distinct("cust_ssn").alias("distinct_customers")
+    return stats.count_distinct_by(
+        transaction_feed, ["branch_code"], {"distinct_cards": "credit_card_no", "distinct_customers": "cust_ssn"}
     )
 
 
@@ -391,11 +369,7 @@ def run_txn_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txn_value_overview(loaded: DataFrame) -> DataFrame:
-    v = F.col("transaction_value")
-    return loaded.agg(
-        F.count(v).alias("n_values"), F.avg(v).alias("mean_value"), F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"), stats.sum_cents(v).alias("total_value"),
-    )
+    return stats.global_aggregate(loaded, "transaction_value")
 
 
 def run_txn_value_overview(spark: SparkSession, folder: str) -> DataFrame:
@@ -418,15 +392,7 @@ def run_txn_type_frequencies(spark: SparkSession, folder: str) -> DataFrame:
 
 def txn_value_summary(loaded: DataFrame) -> DataFrame:
     """Per type: mean, exact median, population deviation, min and max of non-NULL values."""
-    v = F.col("transaction_value")
-    rows = loaded.where(v.isNotNull())
-    base = rows.groupBy("transaction_type").agg(
-        F.avg(v).alias("mean_value"), F.stddev_pop(v).alias("std_pop"), F.min(v).alias("min_value"), F.max(v).alias("max_value")
-    )
-    med = stats.exact_quantiles(rows, "transaction_value", {"median_value": 0.5}, by=["transaction_type"])
-    return base.join(med, base["transaction_type"].eqNullSafe(med["transaction_type"])).select(
-        base["transaction_type"], "mean_value", "median_value", "std_pop", "min_value", "max_value"
-    )
+    return stats.numeric_summary(loaded, ["transaction_type"], "transaction_value")
 
 
 def run_txn_value_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkledger.functions import nested
 from sparkledger.schemas import CATALOG_DOCS
 from sparkledger.session import read_table, scratch_path
 from sparkledger.sources import files
@@ -102,12 +103,10 @@ def title_word_arrays(books: DataFrame) -> DataFrame:
     """Titles as word lists: split at single spaces, sorted, stably sorted by length, reversed,
     and edited ('The' inserted first, 'Edition' appended, first copy of the last word removed)."""
     rows = books.where(F.col("title").isNotNull()).withColumn("words", F.split("title", " ", -1))
-    indexed = F.transform("words", lambda w, i: F.struct(F.length(w).alias("len"), i.alias("i"), w.alias("w")))
-    by_length = F.transform(F.array_sort(indexed), lambda x: x["w"])
-    grown = F.concat(F.array(F.lit("The")), F.col("words"), F.array(F.lit("Edition")))
-    last = F.element_at("words", -1)
-    drop_at = F.array_position(grown, last)
-    edited = F.filter(grown, lambda w, i: (i + 1) != drop_at)
+    words = F.col("words")
+    by_length = nested.stable_sort_by(words, F.length)
+    grown = F.array_append(nested.insert_at(words, 0, "The"), F.lit("Edition"))
+    edited = nested.remove_first(grown, F.element_at(words, -1))
     return rows.select(
         "doc_id", "pos", "words", F.array_sort("words").alias("sorted_words"), by_length.alias("by_length"),
         F.reverse("words").alias("reversed_words"), edited.alias("edited"),

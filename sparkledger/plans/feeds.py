@@ -15,9 +15,9 @@ from sparkledger.session import read_table
 
 API_PAGES_TABLE = "api_pages"
 
-CLINIC_PAGE = (
-    "data array<struct<id bigint, timestamp string, diagnosis struct<id int, name string, severity string>,"
-    " vitals struct<bodyTemperature double>, doctor struct<id bigint, name string>, userName string, userId bigint>>"
+CLINIC_RECORD = (
+    "id bigint, timestamp string, diagnosis struct<id int, name string, severity string>,"
+    " vitals struct<bodyTemperature double>, doctor struct<id bigint, name string>, userName string, userId bigint"
 )
 CHARACTER = "id bigint, name string, status string, species string, episode array<string>, url string"
 
@@ -38,10 +38,19 @@ def good_pages(pages: DataFrame, feed: str) -> DataFrame:
     )
 
 
+def flatten_pages(pages: DataFrame, field: str, element_schema: str, keep: list[str]) -> DataFrame:
+    """One row per element of each page body's ``field`` list, with its 0-based ``pos``.
+
+    Bodies are parsed with a declared element schema; a missing or empty list gives no rows
+    and an absent key inside an element gives NULL. ``keep`` columns of the page are carried.
+    """
+    parsed = pages.select(*keep, F.from_json("body", f"{field} array<struct<{element_schema}>>").alias("b"))
+    return parsed.select(*keep, F.posexplode(f"b.{field}").alias("pos", "r"))
+
+
 def flatten_clinic_pages(pages: DataFrame) -> DataFrame:
     """One row per medical record of each good clinic page, ordered by (page, fetched_at, pos)."""
-    parsed = good_pages(pages, "clinic").select("page", "fetched_at", F.from_json("body", CLINIC_PAGE).alias("b"))
-    rec = parsed.select("page", "fetched_at", F.posexplode("b.data").alias("pos", "r"))
+    rec = flatten_pages(good_pages(pages, "clinic"), "data", CLINIC_RECORD, ["page", "fetched_at"])
     return rec.select(
         "page", "fetched_at", F.col("pos").cast("int"), F.col("r.id").alias("record_id"),
         F.col("r.diagnosis.id").alias("diagnosis_id"), F.col("r.diagnosis.name").alias("diagnosis_name"),
