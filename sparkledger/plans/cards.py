@@ -112,7 +112,7 @@ def transaction_status(raw: DataFrame) -> DataFrame:
     )
     agreed = per_id.select(
         F.col("_lo").eqNullSafe(F.col("_hi")).alias("_agreed"), "input_rows",
-        *[F.col(f"_lo.{c}").alias(c) for c in cols],
+        *[F.col(c) if c == "transaction_id" else F.col(f"_lo.{c}").alias(c) for c in cols],
     )
     reason = (
         F.when(F.col("transaction_id").isNull(), F.lit("missing transaction_id"))
@@ -138,8 +138,10 @@ def _latest_by_update(rows: DataFrame, key: str, cols: list[str]) -> DataFrame:
         F.col("last_updated").alias("_text"),
         F.struct(*[F.col(c) for c in cols]).alias("_row"),
     )
+    # The key comes from the grouping column itself, so a filter on it is pushed below the
+    # aggregate into the scan.
     return rows.groupBy(key).agg(F.max(packed).alias("_w"), F.count(F.lit(1)).alias("input_rows")).select(
-        "input_rows", *[F.col(f"_w._row.{c}").alias(c) for c in cols]
+        "input_rows", *[F.col(key) if c == key else F.col(f"_w._row.{c}").alias(c) for c in cols]
     )
 
 
