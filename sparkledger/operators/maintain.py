@@ -57,14 +57,20 @@ def over_length(spec: TableSpec, columns: Sequence[str] | None = None) -> Column
 
 
 def check_constraints(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """Tag every row with ``key_count`` (rows sharing its key), ``over_length`` and ``ok``.
+    """Tag every row with ``key_count`` (rows sharing its key, NULL keys counted together),
+    ``over_length`` and ``ok``.
 
     The key count is a grouped count joined back on the key, so the shuffle carries one row
     per key and partition rather than every row of a large key.
     """
     key = list(spec.key)
     counts = df.groupBy(*key).agg(F.count(F.lit(1)).alias("key_count"))
-    tagged = df.join(counts, key, "left").withColumn("over_length", over_length(spec, df.columns))
+    counts = counts.select(*[F.col(k).alias(f"_k_{k}") for k in key], "key_count")
+    same_key = F.lit(True)
+    for k in key:
+        same_key = same_key & df[k].eqNullSafe(counts[f"_k_{k}"])
+    tagged = df.join(counts, same_key, "left").drop(*[f"_k_{k}" for k in key])
+    tagged = tagged.withColumn("over_length", over_length(spec, df.columns))
     return tagged.withColumn(
         "ok",
         (F.col("key_count") == 1)

@@ -184,21 +184,32 @@ def create_warehouse(spark: SparkSession, root: str) -> None:
 
 
 def _merge_latest(spark: SparkSession, path: str, spec: TableSpec, incoming: DataFrame) -> None:
-    """Upsert by key where the latest ``last_updated`` wins; rewrite only when rows change."""
+    """Upsert by key where the latest ``last_updated`` wins; rewrite only when rows change.
+
+    A first load into an empty table writes the incoming rows directly; later loads compute
+    the next state from stored and incoming rows and rewrite only if it differs.
+    """
     current = maintain.read_table(spark, path, spec)
     cols = spec.schema.fieldNames()
+    if current.isEmpty():
+        _latest_by_update(incoming.select(*cols), spec.key[0], cols).select(*cols).write.mode("overwrite").parquet(path)
+        return
     both = current.unionByName(incoming.select(*cols))
     next_state = _latest_by_update(both, spec.key[0], cols).select(*cols)
     if not maintain.changed_rows(next_state, current).isEmpty():
         maintain.overwrite_table(next_state, path)
 
 
-def _insert_new(spark: SparkSession, path: str, spec: TableSpec, incoming: DataFrame) -> None:
-    """Append rows whose key is not yet in the table; an existing row always wins."""
+def _insert_new(spark: SparkSession, path: str, spec: TableSpec, incoming: DataFrame, skip_empty: bool = True) -> None:
+    """Append rows whose key is not yet in the table; an existing row always wins.
+
+    With ``skip_empty`` an extra check avoids writing an empty file when nothing is new
+    (reruns); without it the append runs directly.
+    """
     current = maintain.read_table(spark, path, spec)
     key = list(spec.key)
     new_rows = incoming.select(*spec.schema.fieldNames()).join(current.select(*key), key, "left_anti")
-    if not new_rows.isEmpty():
+    if not skip_empty or not new_rows.isEmpty():
         new_rows.write.mode("append").parquet(path)
 
 
@@ -298,7 +309,7 @@ def incremental_transaction_load(
         if month in done:
             continue
         batch = transaction_feed.where((F.col("year") == year) & (F.col("month") == month))
-        _insert_new(spark, paths["transaction"], TRANSACTION, loaded_transactions(batch))
+        _insert_new(spark, paths["transaction"], TRANSACTION, loaded_transactions(batch), skip_empty=False)
         spark.createDataFrame([(year, month)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
         if stop_after is not None and month == stop_after:
             break
