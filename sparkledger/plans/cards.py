@@ -173,6 +173,9 @@ def current_branches(raw: DataFrame) -> DataFrame:
 # Warehouse load ----------------------------------------------------------------------------
 
 
+WAREHOUSE_SPECS = (CUSTOMER, BRANCH, TRANSACTION)
+
+
 def warehouse_paths(root: str) -> dict[str, str]:
     return {spec.name: f"{root.rstrip('/')}/{spec.name}" for spec in (CUSTOMER, BRANCH, TRANSACTION)}
 
