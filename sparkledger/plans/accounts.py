@@ -422,10 +422,11 @@ def validate_txn_dates(transaction_feed: DataFrame) -> DataFrame:
         "month": F.col("month").between(1, 12),
         "day": F.col("day").between(1, 31),
     }
-    out = transaction_feed.distinct().select(
+    # Rows are filtered before deduplication, so only failing rows are shuffled.
+    failing = transaction_feed.where(F.size(maintain.validate_fields(transaction_feed, rules)) > 0).distinct()
+    return failing.select(
         "transaction_id", "year", "month", "day", maintain.validate_fields(transaction_feed, rules).alias("failed_rules")
     )
-    return out.where(F.size("failed_rules") > 0)
 
 
 def run_validate_txn_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -487,3 +488,69 @@ def run_sample_customers(spark: SparkSession, folder: str, n: int = 100, seed: i
 
 def run_shuffle_customers(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     return ordering.shuffle_rows(cards.read_customer_feed(spark, folder), "ssn", seed, "shuffle_pos")
+
+
+# Dashboard reports -------------------------------------------------------------------------
+
+
+def top_customers_by_spend(loaded: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
+    """The k customers with the largest exact total of loaded transaction values (ties by
+    ssn), with their name when the customer is known. Totals are a partial aggregate per
+    customer; only the k winners are joined to the customer table."""
+    totals = loaded.groupBy("cust_ssn").agg(
+        F.count(F.lit(1)).alias("txn_count"), stats.sum_cents("transaction_value").alias("total_value")
+    ).where(F.col("total_value").isNotNull())
+    top = ordering.top_k(totals, [F.col("total_value").desc(), F.col("cust_ssn").asc()], k, "rank")
+    names = customers.select(
+        F.col("ssn").alias("cust_ssn"), F.concat_ws(" ", "first_name", "last_name").alias("full_name")
+    )
+    return top.join(names, "cust_ssn", "left").select(
+        F.col("rank").cast("int"), "cust_ssn", "full_name", "txn_count", "total_value"
+    )
+
+
+def run_top_customers_by_spend(spark: SparkSession, folder: str) -> DataFrame:
+    return top_customers_by_spend(_loaded(spark, folder), _customers(spark, folder))
+
+
+def customers_per_state(customers: DataFrame) -> DataFrame:
+    """Warehouse customers per state (NULL state kept as its own group), most first."""
+    return customers.groupBy("cust_state").agg(F.count(F.lit(1)).alias("customers")).orderBy(
+        F.col("customers").desc(), F.col("cust_state").asc_nulls_last()
+    )
+
+
+def run_customers_per_state(spark: SparkSession, folder: str) -> DataFrame:
+    return customers_per_state(_customers(spark, folder))
+
+
+def monthly_txn_volume(loaded: DataFrame, year: int = 2018, busiest: int = 3) -> DataFrame:
+    """Loaded transactions and their exact value per month of ``year``, flagging the busiest
+    months by count (ties by month). The ranking runs over at most twelve aggregated rows."""
+    per_month = loaded.where(F.col("year") == year).groupBy("month").agg(
+        F.count(F.lit(1)).alias("txn_count"), stats.sum_cents("transaction_value").alias("total_value")
+    )
+    rank = F.row_number().over(Window.orderBy(F.col("txn_count").desc(), F.col("month").asc()))
+    return per_month.select(
+        F.col("month").cast("int"), "txn_count", "total_value", (rank <= busiest).alias("is_busiest")
+    )
+
+
+def run_monthly_txn_volume(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_txn_volume(_loaded(spark, folder))
+
+
+def state_branch_totals(branch_feed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Transaction count and exact value per branch state. Transactions are aggregated per
+    branch first, so the join to branches carries one row per branch."""
+    per_branch = loaded.groupBy("branch_code").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(stats.cents("transaction_value")).alias("v")
+    )
+    states = cards.current_branches(branch_feed).select("branch_code", "branch_state")
+    return per_branch.join(states, "branch_code").groupBy("branch_state").agg(
+        F.sum("n").alias("txn_count"), F.sum("v").cast("decimal(18,2)").alias("total_value")
+    )
+
+
+def run_state_branch_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return state_branch_totals(cards.read_branch_feed(spark, folder), _loaded(spark, folder))

@@ -361,3 +361,12 @@ def test_spend_type_map(spark, folder):
         ranked = sorted(counts, key=lambda t: (-counts[t], t))
         expected.append([ssn, dict(counts), ranked, ranked[0], "Test" in counts])
     assert_same(accounts.run_spend_type_map(spark, folder).collect(), expected)
+
+
+def test_loan_rejection_reasons_cover_every_rejected_record(spark, folder):
+    feed = loans.read_loan_feed(spark, folder)
+    rejected = loans.rejected_records(feed).count()
+    reasons = {r["reason"]: r["records"] for r in loans.run_loan_rejection_reasons(spark, folder).collect()}
+    assert rejected == 0 or sum(reasons.values()) >= rejected
+    not_object = sum(1 for r in _distinct_fetches(folder) if _parse_object(r["body"]) is None)
+    assert reasons.get("body is not a JSON object", 0) == not_object
