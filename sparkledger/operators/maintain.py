@@ -89,12 +89,13 @@ def validate_fields(df: DataFrame, rules: dict[str, Column]) -> Column:
     )
 
 
-def require_keys(json_text: Column, keys: Sequence[str]) -> tuple[Column, Column]:
+def require_keys(json_text: Column, keys: Sequence[str], present: Column | None = None) -> tuple[Column, Column]:
     """For JSON text: (is it a JSON object, list of required keys it lacks, in ``keys`` order).
 
     A key holding null counts as present. Text that is not a JSON object lacks every key.
+    ``present`` may pass an already computed ``json_object_keys`` of the text.
     """
-    present = F.json_object_keys(json_text)
+    present = F.json_object_keys(json_text) if present is None else present
     is_object = present.isNotNull()
     wanted = F.array(*[F.lit(k) for k in keys])
     missing = F.when(is_object, F.filter(wanted, lambda k: ~F.array_contains(present, k))).otherwise(wanted)

@@ -102,6 +102,7 @@ def exact_quantiles(
     value: str | Column,
     probs: dict[str, float],
     by: Sequence[str] = (),
+    extra: Mapping[str, object] | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles per group, NULL values ignored.
 
@@ -109,13 +110,16 @@ def exact_quantiles(
     (n - 1) * q between its two neighbours. The values are numbered by a distributed sort
     (ties split by a row id, so one hot value cannot pin a partition), then only the two
     neighbours of each requested position are fetched by an equi-join on the row number.
-    Returns the ``by`` columns and one double column per entry of ``probs``.
+    Returns the ``by`` columns and one double column per entry of ``probs``, plus any
+    ``extra`` aggregates (name -> function of the value column) computed in the same pass over
+    the numbered values, so the input is not evaluated twice.
     """
     v = F.col(value) if isinstance(value, str) else value
     vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
     vals = vals.withColumn("_tie", F.monotonically_increasing_id())
     numbered = global_row_number(vals, [*by, "_v", "_tie"], "_rn").select(*by, "_v", "_rn")
-    groups = numbered.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_rn").alias("_first"))
+    extra_aggs = [fn(F.col("_v")).alias(name) for name, fn in (extra or {}).items()]
+    groups = numbered.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_rn").alias("_first"), *extra_aggs)
     wanted = F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(float(q)).alias("_p")) for name, q in probs.items()])
     points = groups.select(*by, "_n", "_first", F.explode(wanted).alias("_w")).select(
         *by, "_first", F.col("_w._q").alias("_q"), ((F.col("_n") - 1) * F.col("_w._p")).alias("_pos")
@@ -137,7 +141,13 @@ def exact_quantiles(
     per_q = per_q.withColumn(
         "_qv", F.when(F.col("_frac") == 0, F.col("_lo")).otherwise(F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
     )
-    return per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_q") == name, F.col("_qv"))).alias(name) for name in probs])
+    result = per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_q") == name, F.col("_qv"))).alias(name) for name in probs])
+    if not extra:
+        return result
+    extras = groups.select(*by, *extra)
+    if not by:
+        return result.select(*probs, *[extras.select(F.first(c)).scalar().alias(c) for c in extra])
+    return result.join(extras, list(by))
 
 
 def describe_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -277,17 +287,13 @@ def row_of_max(value: str | Column, label: str | Column) -> Column:
 
 
 def numeric_summary(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
-    """Per group: mean, exact median, population deviation, min and max of non-NULL values."""
-    v = F.col(col)
-    rows = df.where(v.isNotNull())
-    base = rows.groupBy(*keys).agg(
-        F.avg(v).alias("mean_value"), F.stddev_pop(v).alias("std_pop"), F.min(v).alias("min_value"),
-        F.max(v).alias("max_value"),
-    )
-    med = exact_quantiles(rows, col, {"median_value": 0.5}, by=keys)
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & base[k].eqNullSafe(med[k])
-    return base.join(med, cond).select(
-        *[base[k] for k in keys], "mean_value", "median_value", "std_pop", "min_value", "max_value"
+    """Per group: mean, exact median, population deviation, min and max of non-NULL values.
+
+    All statistics come from one evaluation of the input: the moments are computed in the
+    same grouped pass that numbers the sorted values for the median.
+    """
+    out = exact_quantiles(
+        df, col, {"median_value": 0.5}, by=keys,
+        extra={"mean_value": F.avg, "std_pop": F.stddev_pop, "min_value": F.min, "max_value": F.max},
     )
+    return out.select(*keys, "mean_value", "median_value", "std_pop", "min_value", "max_value")

@@ -23,10 +23,7 @@ def upsert_batch(table: str, quarantine: str):
         spark = batch.sparkSession
         loans.rejected_records(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
         maintain.create_table(spark, table, LOAN_APPLICATION)
-        current = maintain.read_table(spark, table, LOAN_APPLICATION)
-        next_state = maintain.upsert(current, loans.latest_accepted(batch), ["application_id"], "last_fetch_seq")
-        if not maintain.changed_rows(next_state, current).isEmpty():
-            maintain.overwrite_table(next_state, table)
+        loans.merge_latest_loans(spark, table, loans.latest_accepted(batch))
 
     return merge
 
