@@ -85,3 +85,19 @@ def map_entries_by_value(m: Column, descending: bool = True) -> Column:
     sign = -1 if descending else 1
     keyed = F.transform(entries, lambda e: F.struct((e["value"] * sign).alias("v"), e["key"].alias("k")))
     return F.transform(F.array_sort(keyed), lambda s: s["k"])
+
+
+def json_fields(c: Column, schema: str) -> Column:
+    """Typed fields of JSON text by a declared schema (absent or mistyped fields are NULL)."""
+    return F.from_json(c, schema)
+
+
+def xpath_texts(c: Column, path: str) -> Column:
+    """Texts selected by an XPath expression ending in ``text()``, in document order. The
+    document must be well-formed; check that first."""
+    return F.xpath(c, F.lit(path))
+
+
+def xpath_count(c: Column, path: str) -> Column:
+    """Number of nodes matched by an XPath expression, as a bigint."""
+    return F.xpath_long(c, F.lit(f"count({path})"))

@@ -120,3 +120,23 @@ def starts_with_identifier(c: str | Column) -> Column:
     """Whether the first run of non-white-space characters is an ASCII identifier."""
     ws = WHITESPACE_CLASS
     return col(c).rlike(f"{_U}^{ws}*[A-Za-z_][A-Za-z0-9_]*({ws}|$)")
+
+
+# Report formatting -------------------------------------------------------------------------
+
+
+def format_money(c: str | Column, missing: str = "n/a") -> Column:
+    """A double amount as text with two decimals, rounded half up from its decimal digits
+    (2.675 gives '2.68'), a leading '-' when negative and no thousands separator."""
+    return F.coalesce(col(c).cast("decimal(18,2)").cast("string"), F.lit(missing))
+
+
+def format_percent(c: str | Column, digits: int = 2) -> Column:
+    """A fraction as a percentage with fixed decimals, e.g. 0.1234 gives '12.34%'."""
+    scaled = (col(c).cast("decimal(28,10)") * 100).cast(f"decimal(38,{digits})")
+    return F.concat(scaled.cast("string"), F.lit("%"))
+
+
+def format_us_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
+    """MM/DD/YYYY with zero padding, from date parts (impossible dates kept as given)."""
+    return F.format_string("%02d/%02d/%04d", col(month), col(day), col(year))

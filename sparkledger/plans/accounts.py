@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkledger.functions import nested
+from sparkledger.functions import nested, text
 from sparkledger.operators import maintain, ordering, relational, stats
 from sparkledger.plans import cards
 
@@ -155,13 +155,13 @@ def run_transaction_types_sorted(spark: SparkSession, folder: str) -> DataFrame:
 
 def statement_lines(loaded: DataFrame) -> DataFrame:
     """One console statement line per transaction; amounts rounded half up to cents."""
-    amount = F.coalesce(stats.cents("transaction_value").cast("string"), F.lit("n/a"))
+    amount = text.format_money("transaction_value")
     line = F.concat(
         F.lit("Transaction ID: "), F.col("transaction_id").cast("string"),
         F.lit(", Card No: "), F.coalesce(F.col("credit_card_no"), F.lit("None")),
         F.lit(", Type: "), F.coalesce(F.col("transaction_type"), F.lit("None")),
         F.lit(", Amount: $"), amount,
-        F.lit(", Date: "), F.format_string("%02d/%02d/%04d", "month", "day", "year"),
+        F.lit(", Date: "), text.format_us_date("year", "month", "day"),
     )
     return loaded.select("transaction_id", line.alias("line"))
 

@@ -63,8 +63,8 @@ def book_titles_by_path(docs: DataFrame) -> DataFrame:
     parsed = parse_docs(docs, "bookstore", BOOKSTORE).where("well_formed")
     return parsed.select(
         "doc_id",
-        F.expr("xpath(xml, '/bookstore/book[@category=\"children\"]/title/text()')").alias("children_titles"),
-        F.expr("xpath_long(xml, 'count(//title[@lang=\"fr\"])')").alias("french_titles"),
+        nested.xpath_texts(F.col("xml"), "/bookstore/book[@category='children']/title/text()").alias("children_titles"),
+        nested.xpath_count(F.col("xml"), "//title[@lang='fr']").alias("french_titles"),
     )
 
 

@@ -117,3 +117,18 @@ def test_vector_reductions(spark):
 def test_map_entries_by_value(spark):
     df = spark.createDataFrame([(0, {"b": 2, "a": 2, "c": 5})], "i int, v map<string,bigint>")
     assert collect(df, nested.map_entries_by_value(F.col("v"))) == [["c", "a", "b"]]
+
+
+def test_report_formats(spark):
+    df = spark.createDataFrame([(0, 2.675, 0.1234, 2018, 3, 7), (1, -5.0, 1.0, 2018, 12, 31), (2, None, 0.0, 999, 2, 31)],
+                               "i int, v double, p double, y int, m int, d int")
+    assert collect(df, text.format_money("v")) == ["2.68", "-5.00", "n/a"]
+    assert collect(df, text.format_percent("p")) == ["12.34%", "100.00%", "0.00%"]
+    assert collect(df, text.format_us_date("y", "m", "d")) == ["03/07/2018", "12/31/2018", "02/31/0999"]
+
+
+def test_xpath_helpers(spark):
+    xml = '<a><b k="x">one &amp; two</b><b k="y">three</b><c><b k="x">four</b></c></a>'
+    df = spark.createDataFrame([(0, xml)], "i int, v string")
+    assert collect(df, nested.xpath_texts(F.col("v"), "/a/b[@k='x']/text()")) == [["one & two"]]
+    assert collect(df, nested.xpath_count(F.col("v"), "//b[@k='x']")) == [2]
