@@ -204,10 +204,10 @@ def histogram(df: DataFrame, col: str, bins: int) -> DataFrame:
     counts = vals.select(fixed.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     edges = rng.where(F.col("lo").isNotNull()).select(
         F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"), "lo", "hi"
-    ).select(
+    ).withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(bins)).select(
         "bin",
-        (F.col("lo") + (F.col("bin") - 1) * (F.col("hi") - F.col("lo")) / bins).alias("lower"),
-        (F.col("lo") + F.col("bin") * (F.col("hi") - F.col("lo")) / bins).alias("upper"),
+        (F.col("lo") + (F.col("bin") - 1) * F.col("w")).alias("lower"),
+        (F.col("lo") + F.col("bin") * F.col("w")).alias("upper"),
     )
     return edges.join(counts, "bin", "left").select(
         F.col("bin").cast("int"), "lower", "upper", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
