@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.operators import maintain
 from sparkledger.plans import cards, loans
-from sparkledger.schemas import BRANCH_FEED, CUSTOMER_FEED, LOAN_FEED, TRANSACTION, TRANSACTION_FEED
+from sparkledger.schemas import BRANCH_FEED, CUSTOMER_FEED, LOAN_FEED, TRANSACTION_FEED
 from sparkledger.streaming import branch_totals, loan_upsert
 
 

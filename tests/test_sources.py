@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 import io
-import json
 import os
 import uuid
 import zipfile
 
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from sparkledger.plans import catalog, orders, passengers, warehouse
 from sparkledger.schemas import CALL_LIST, CATALOG_DOCS, CUSTOMER_FEED, ORDER_LINES_TEXT, PASSENGERS
