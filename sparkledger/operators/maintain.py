@@ -28,21 +28,34 @@ def create_table(spark: SparkSession, path: str, spec: TableSpec) -> bool:
     """
     if path_exists(spark, path, spec.schema):
         return False
-    spark.createDataFrame([], spec.schema).write.mode("ignore").parquet(path)
+    write_table(spark.createDataFrame([], spec.schema), path, spec, "ignore")
     return True
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.schema).parquet(path)
+    """The table at ``path`` in the spec's column order (partition columns included)."""
+    return spark.read.schema(spec.schema).parquet(path).select(*spec.schema.fieldNames())
 
 
-def overwrite_table(df: DataFrame, path: str) -> None:
+def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str) -> None:
+    """Write rows in the spec's layout, partitioned by its partition columns."""
+    writer = df.select(*spec.schema.fieldNames()).write.mode(mode)
+    if spec.partition_by:
+        writer = writer.partitionBy(*spec.partition_by)
+    writer.parquet(path)
+
+
+def overwrite_table(df: DataFrame, path: str, spec: TableSpec | None = None) -> None:
     """Replace the table at ``path`` with ``df``, which may itself read ``path``.
 
     The next state is checkpointed first, so the write no longer depends on the files it is
     about to replace.
     """
-    materialize(df).write.mode("overwrite").parquet(path)
+    state = materialize(df)
+    if spec is None:
+        state.write.mode("overwrite").parquet(path)
+    else:
+        write_table(state, path, spec, "overwrite")
 
 
 # Constraint checks -------------------------------------------------------------------------
@@ -132,7 +145,7 @@ def append_batch(target_path: str, batch: DataFrame, spec: TableSpec) -> bool:
     rows, conflicts = insert_rows(target, batch.select(*spec.schema.fieldNames()), spec.key)
     if not conflicts.isEmpty():
         return False
-    rows.write.mode("append").parquet(target_path)
+    write_table(rows, target_path, spec, "append")
     return True
 
 

@@ -195,12 +195,12 @@ def _merge_latest(spark: SparkSession, path: str, spec: TableSpec, incoming: Dat
     current = maintain.read_table(spark, path, spec)
     cols = spec.schema.fieldNames()
     if current.isEmpty():
-        _latest_by_update(incoming.select(*cols), spec.key[0], cols).select(*cols).write.mode("overwrite").parquet(path)
+        maintain.write_table(_latest_by_update(incoming.select(*cols), spec.key[0], cols), path, spec, "overwrite")
         return
     both = current.unionByName(incoming.select(*cols))
     next_state = _latest_by_update(both, spec.key[0], cols).select(*cols)
     if not maintain.changed_rows(next_state, current).isEmpty():
-        maintain.overwrite_table(next_state, path)
+        maintain.overwrite_table(next_state, path, spec)
 
 
 def _insert_new(spark: SparkSession, path: str, spec: TableSpec, incoming: DataFrame, skip_empty: bool = True) -> None:
@@ -213,7 +213,7 @@ def _insert_new(spark: SparkSession, path: str, spec: TableSpec, incoming: DataF
     key = list(spec.key)
     new_rows = incoming.select(*spec.schema.fieldNames()).join(current.select(*key), key, "left_anti")
     if not skip_empty or not new_rows.isEmpty():
-        new_rows.write.mode("append").parquet(path)
+        maintain.write_table(new_rows, path, spec, "append")
 
 
 def _quarantine(status: DataFrame, path: str) -> None:

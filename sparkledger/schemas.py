@@ -90,6 +90,7 @@ class TableSpec:
     schema: StructType
     key: tuple[str, ...]
     limits: dict[str, int] = field(default_factory=dict)
+    partition_by: tuple[str, ...] = ()
 
 
 CUSTOMER = TableSpec(
@@ -130,6 +131,8 @@ TRANSACTION = TableSpec(
     ("transaction_id",),
     # Column limits of the transaction table, in characters.
     {"credit_card_no": 20, "transaction_type": 50, "timeid": 20},
+    # Stored by year and month so monthly queries and loads read only their folders.
+    ("year", "month"),
 )
 
 LOAN_APPLICATION = TableSpec(
