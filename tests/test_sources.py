@@ -8,6 +8,7 @@ import uuid
 import zipfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sparkledger.plans import catalog, orders, passengers, warehouse
 from sparkledger.schemas import CALL_LIST, CATALOG_DOCS, CUSTOMER_FEED, ORDER_LINES_TEXT, PASSENGERS
@@ -134,3 +135,21 @@ def test_jdbc_round_trip(spark):
     assert back["transaction"].rdd.getNumPartitions() == 4
     assert sorted(r["transaction_id"] for r in branch_one.collect()) == [i for i in range(1, 50) if i % 3 == 1]
     assert [tuple(r) for r in back["customer"].collect()] == [(1, "Zoë", None)]
+
+
+def test_load_order_files_from_monthly_csv(spark, scratch):
+    header = "Order ID,Product,Quantity Ordered,Price Each,Order Date,Purchase Address\n"
+    april = header + '1,Desk Lamp,2,9.99 ,04/19/19 08:46,"1 A St, Town, ST 12345"\n' + header + ",,,,,\n"
+    may = header + '2,Cable,two,11.95,05/01/19 10:00,"2 B St, City, ST 54321"\n3,Mouse,1,5.00,13/45/19 10:00,x\n'
+    may += '4,Mouse,3,5.00,05/02/19 11:30,"4 D St, City, ST 54321"\n'
+    os.makedirs(f"{scratch}/in", exist_ok=True)
+    for name, text in (("orders_2019_04.csv", april), ("orders_2019_05.csv", may)):
+        with open(f"{scratch}/in/{name}", "w") as fh:
+            fh.write(text)
+    lines = files.read_csv(spark, [f"{scratch}/in"], schema=StructType(ORDER_LINES_TEXT.fields[:6]), header=True)
+    lines = lines.withColumn("source_file", F.regexp_extract(F.input_file_name(), r"([^/]+)$", 1))
+    loaded = orders.load_order_lines(lines, f"{scratch}/orders", f"{scratch}/quarantine")
+    got = sorted((r["order_id"], r["quantity_ordered"], str(r["total_price"]), r["order_date"].strftime("%Y-%m-%d %H:%M")) for r in loaded.collect())
+    assert got == [(1, 2, "19.98", "2019-04-19 08:46"), (4, 3, "15.00", "2019-05-02 11:30")]
+    reasons = sorted(r["reason"] for r in spark.read.parquet(f"{scratch}/quarantine").collect())
+    assert reasons == ["bad order_date", "bad quantity_ordered"]
