@@ -14,6 +14,8 @@ transaction id, and per-customer work elsewhere is aggregated map-side first.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -236,13 +238,13 @@ def load_card_warehouse(
     """
     create_warehouse(spark, root)
     paths = warehouse_paths(root)
-    report = []
     plans = [
         (CUSTOMER, customer_status(customer_feed), _merge_latest),
         (BRANCH, branch_status(branch_feed), _merge_latest),
         (TRANSACTION, transaction_status(transaction_feed), _insert_new),
     ]
-    for spec, status, merge in plans:
+
+    def load_one(spec: TableSpec, status: DataFrame, merge) -> tuple[str, int, int, int]:
         # The keyed status is read three times (quarantine, merge, counts): compute it once.
         status = materialize(status)
         _quarantine(status, f"{root.rstrip('/')}/_quarantine/{spec.name}")
@@ -252,7 +254,11 @@ def load_card_warehouse(
             F.sum(F.when(F.col("reason").isNotNull(), F.col("input_rows")).otherwise(0)).alias("rows_quarantined"),
         ).first()
         loaded = maintain.read_table(spark, paths[spec.name], spec).count()
-        report.append((spec.name, int(counts["rows_read"] or 0), loaded, int(counts["rows_quarantined"] or 0)))
+        return spec.name, int(counts["rows_read"] or 0), loaded, int(counts["rows_quarantined"] or 0)
+
+    # The three tables are independent, so their jobs run concurrently.
+    with ThreadPoolExecutor(max_workers=len(plans)) as pool:
+        report = [f.result() for f in [pool.submit(load_one, *p) for p in plans]]
     return spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint"
     )

@@ -166,3 +166,16 @@ def test_loan_stream_equals_batch_upsert(spark, scratch):
     assert sorted(map(tuple, streamed.collect())) == sorted(map(tuple, batch.collect()))
     again = loan_upsert.loan_upsert_stream(spark, f"{src}/*/*.parquet", f"{scratch}/out", f"{scratch}/ck", max_files_per_trigger=1)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, batch.collect()))
+
+
+def test_exported_csv_reads_back_as_the_tables(spark, small, scratch):
+    from sparkledger.plans import warehouse
+
+    cards.run_load_card_warehouse(spark, small, scratch)
+    tables = warehouse.warehouse_tables(spark, scratch)
+    report = {r["table_name"]: r["rows_written"] for r in warehouse.export_csv(tables, f"{scratch}/csv").collect()}
+    for name, df in tables.items():
+        back = warehouse.read_exported_csv(spark, f"{scratch}/csv", name)
+        norm = lambda rows: sorted(tuple("" if v is None else v for v in r) for r in rows)
+        assert norm(back.collect()) == norm(df.collect())
+        assert report[name] == df.count()
