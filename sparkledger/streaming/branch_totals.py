@@ -34,9 +34,24 @@ TOTALS = TableSpec(
 )
 
 
-def running_totals(transactions: DataFrame) -> DataFrame:
-    """Per (branch, year, month, day): distinct rows and their exact value total."""
+def event_day(year: str, month: str, day: str):
+    """A timestamp standing for a transaction's date, defined even for impossible dates (day 0
+    or 31 February fall on the neighbouring days), used only to age streaming state."""
+    first = F.make_date(F.col(year), F.least(F.greatest(F.col(month), F.lit(1)), F.lit(12)), F.lit(1))
+    return F.date_add(first, F.col(day) - 1).cast("timestamp")
+
+
+def running_totals(transactions: DataFrame, late_days: int | None = None) -> DataFrame:
+    """Per (branch, year, month, day): distinct rows and their exact value total.
+
+    With ``late_days`` on a stream, deduplication state older than that many days behind the
+    latest transaction date is dropped, which bounds the state; rows arriving later than that
+    are then ignored. Without it every late row is counted and the state keeps every
+    distinct row.
+    """
     dated = transactions.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
+    if late_days is not None:
+        dated = dated.withColumn("_event", event_day("year", "month", "day")).withWatermark("_event", f"{late_days} days")
     return dated.dropDuplicates().groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.coalesce(F.sum(cents("transaction_value")), F.lit(0)).cast("decimal(18,2)").alias("total_value"),
@@ -59,13 +74,18 @@ def replace_groups(table: str, spec: TableSpec):
 
 
 def branch_daily_totals_stream(
-    spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    late_days: int | None = None,
 ) -> DataFrame:
     """Stream the transaction files under ``source`` into the totals table at ``table`` until
     caught up, resuming from ``checkpoint``; returns the totals table."""
     stream = parquet_stream(spark, source, TRANSACTION_FEED, max_files_per_trigger)
     writer = (
-        running_totals(stream).writeStream.outputMode("update")
+        running_totals(stream, late_days).writeStream.outputMode("update")
         .foreachBatch(replace_groups(table, TOTALS)).option("checkpointLocation", checkpoint)
     )
     run_until_caught_up(writer)

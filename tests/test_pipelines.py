@@ -179,3 +179,14 @@ def test_exported_csv_reads_back_as_the_tables(spark, small, scratch):
         norm = lambda rows: sorted(tuple("" if v is None else v for v in r) for r in rows)
         assert norm(back.collect()) == norm(df.collect())
         assert report[name] == df.count()
+
+
+def test_streaming_totals_with_bounded_state_match_for_timely_rows(spark, scratch):
+    feed = transactions(spark)
+    expected = branch_totals.running_totals(feed).collect()
+    src = f"{scratch}/src"
+    _write_chunks(feed, src, 2)
+    got = branch_totals.branch_daily_totals_stream(
+        spark, f"{src}/*/*.parquet", f"{scratch}/totals", f"{scratch}/ck", max_files_per_trigger=1, late_days=400
+    )
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected))
