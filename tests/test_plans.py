@@ -61,3 +61,24 @@ def test_scans_read_only_needed_columns(spark, small):
     plan = plan_of(passengers.run_third_class_queenstown(spark, small))
     assert "ReadSchema: struct<passenger_id:bigint,pclass:int,name:string,embarked:string>" in plan
     assert "PushedFilters: [IsNotNull(pclass), IsNotNull(embarked), EqualTo(pclass,3), EqualTo(embarked,Q)]" in plan
+
+
+def physical_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
+def test_monthly_bill_shuffles_once_per_key(spark, small):
+    plan = physical_plan(accounts.run_monthly_bill(spark, small))
+    assert plan.count("Exchange hashpartitioning") == 2
+    assert "hashpartitioning(transaction_id" in plan and "hashpartitioning(credit_card_no" in plan
+    assert "Join" not in plan
+
+
+def test_branch_totals_aggregate_before_joining(spark, small):
+    plan = physical_plan(accounts.run_branch_totals_all_branches(spark, small))
+    join_line = next(i for i, line in enumerate(plan.splitlines()) if "Join" in line)
+    below = "\n".join(plan.splitlines()[join_line:])
+    assert "HashAggregate(keys=[branch_code" in below
