@@ -370,3 +370,40 @@ def test_loan_rejection_reasons_cover_every_rejected_record(spark, folder):
     assert rejected == 0 or sum(reasons.values()) >= rejected
     not_object = sum(1 for r in _distinct_fetches(folder) if _parse_object(r["body"]) is None)
     assert reasons.get("body is not a JSON object", 0) == not_object
+
+
+def test_approx_quantiles_stay_within_the_rank_bound(spark, folder):
+    loaded = accounts._loaded(spark, folder).where("transaction_value is not null")
+    values = defaultdict(list)
+    for r in loaded.select("transaction_type", "transaction_value").collect():
+        values[r[0]].append(r[1])
+    for r in accounts.run_approx_value_quantiles(spark, folder).collect():
+        vals = sorted(values[r["transaction_type"]])
+        n = len(vals)
+        for q, got in ((0.5, r["p50"]), (0.9, r["p90"]), (0.99, r["p99"])):
+            target = math.ceil(q * n)
+            ranks = [i + 1 for i, v in enumerate(vals) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_approx_distinct_cards_within_bound(spark, folder):
+    exact = {r["branch_code"]: r["distinct_cards"] for r in accounts.run_distinct_cards_per_branch(spark, folder).collect()}
+    for r in accounts.run_approx_distinct_cards_per_branch(spark, folder).collect():
+        e = exact[r["branch_code"]]
+        assert r["approx_cards"] >= 1
+        assert abs(r["approx_cards"] - e) <= (2 if e < 20 else 0.1 * e)
+
+
+def test_loan_reports(spark, folder):
+    table = loans.latest_accepted(loans.read_loan_feed(spark, folder)).collect()
+    rate = defaultdict(list)
+    cross = defaultdict(lambda: [0, 0])
+    for r in table:
+        if r["property_area"] is not None and r["credit_history"] is not None:
+            rate[(r["property_area"], r["credit_history"])].append(r["application_status"] == "Y")
+        if r["income"] is not None:
+            cross[r["income"]][0] += r["application_status"] == "Y"
+            cross[r["income"]][1] += r["application_status"] == "N"
+    assert_same(loans.run_loan_approval_rate(spark, folder).collect(),
+                [[a, c, len(v), sum(v) / len(v)] for (a, c), v in rate.items()])
+    assert_same(loans.run_loan_status_crosstab(spark, folder).collect(), [[k, y, n] for k, (y, n) in cross.items()])
