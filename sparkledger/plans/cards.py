@@ -314,14 +314,25 @@ def incremental_transaction_load(
     maintain.create_table(spark, paths["transaction"], TRANSACTION)
     progress_path = f"{root.rstrip('/')}/_progress/transaction"
     done = finished_months(spark, progress_path, year)
-    for month in months:
-        if month in done:
-            continue
-        batch = transaction_feed.where((F.col("year") == year) & (F.col("month") == month))
-        _insert_new(spark, paths["transaction"], TRANSACTION, loaded_transactions(batch), skip_empty=False)
+
+    def record(month: int) -> None:
         spark.createDataFrame([(year, month)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
-        if stop_after is not None and month == stop_after:
-            break
+
+    # A month's progress row is written only after its rows are committed; writing it in the
+    # background lets the next month start meanwhile. A stop before the row lands repeats
+    # that month on restart, which adds nothing.
+    with ThreadPoolExecutor(max_workers=1) as recorder:
+        pending = []
+        for month in months:
+            if month in done:
+                continue
+            batch = transaction_feed.where((F.col("year") == year) & (F.col("month") == month))
+            _insert_new(spark, paths["transaction"], TRANSACTION, loaded_transactions(batch), skip_empty=False)
+            pending.append(recorder.submit(record, month))
+            if stop_after is not None and month == stop_after:
+                break
+        for future in pending:
+            future.result()
     return maintain.read_table(spark, paths["transaction"], TRANSACTION)
 
 
