@@ -92,7 +92,7 @@ def check_constraints(df: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def validate_fields(df: DataFrame, rules: dict[str, Column]) -> Column:
+def validate_fields(rules: dict[str, Column]) -> Column:
     """Array of the names of the rules a row fails, in the given order (empty when none).
 
     Each rule is a Column that is true when the value is acceptable; NULL counts as failing.
@@ -118,17 +118,13 @@ def require_keys(json_text: Column, keys: Sequence[str], present: Column | None
 # Merges ------------------------------------------------------------------------------------
 
 
-def _key_cond(key: Sequence[str]) -> list[str]:
-    return list(key)
-
-
 def insert_rows(target: DataFrame, rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Plain insert: returns (rows to append, conflicting keys).
 
     A batch is valid when no key occurs twice in it and none already exists in the target;
     the caller appends only when the conflict frame is empty.
     """
-    key = _key_cond(key)
+    key = list(key)
     dup_in_batch = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(*key)
     existing = rows.select(*key).join(target.select(*key), key, "left_semi")
     conflicts = dup_in_batch.unionByName(existing).distinct()

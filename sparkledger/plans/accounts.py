@@ -423,9 +423,9 @@ def validate_txn_dates(transaction_feed: DataFrame) -> DataFrame:
         "day": F.col("day").between(1, 31),
     }
     # Rows are filtered before deduplication, so only failing rows are shuffled.
-    failing = transaction_feed.where(F.size(maintain.validate_fields(transaction_feed, rules)) > 0).distinct()
+    failing = transaction_feed.where(F.size(maintain.validate_fields(rules)) > 0).distinct()
     return failing.select(
-        "transaction_id", "year", "month", "day", maintain.validate_fields(transaction_feed, rules).alias("failed_rules")
+        "transaction_id", "year", "month", "day", maintain.validate_fields(rules).alias("failed_rules")
     )
 
 
@@ -440,7 +440,7 @@ def validate_customer_fields(customer_feed: DataFrame) -> DataFrame:
         "zip": F.col("cust_zip").rlike("^[0-9]{5}$"),
     }
     return customer_feed.distinct().select(
-        "ssn", "last_updated", "cust_zip", maintain.validate_fields(customer_feed, rules).alias("failed_rules")
+        "ssn", "last_updated", "cust_zip", maintain.validate_fields(rules).alias("failed_rules")
     )
 
 
