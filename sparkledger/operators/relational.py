@@ -70,9 +70,16 @@ def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
     return df.na.fill(dict(defaults))
 
 
-def lookup_by_key(df: DataFrame, key: str, values: Sequence[object]) -> DataFrame:
-    """Rows with one of the given keys (pushed to the scan as an IN filter)."""
-    return df.where(F.col(key).isin(list(values)))
+def lookup_by_key(df: DataFrame, key: str, values: Sequence[object], collation: str | None = None) -> DataFrame:
+    """Rows with one of the given keys (pushed to the scan as an IN filter).
+
+    Text keys compare exactly unless a collation such as ``UNICODE_CI_AI`` (case- and
+    accent-insensitive) is given.
+    """
+    if collation is None:
+        return df.where(F.col(key).isin(list(values)))
+    wanted = [F.collate(F.lit(v), collation) for v in values]
+    return df.where(F.collate(F.col(key), collation).isin(*wanted))
 
 
 def lookup_ignore_case(df: DataFrame, col: str, value: str, order: Sequence[str]) -> DataFrame:
@@ -111,13 +118,29 @@ def join_inner(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
     return fact.join(dim, list(on), "inner")
 
 
-def match_exists(probes: DataFrame, table: DataFrame, cols: Sequence[str], flag: str = "matched") -> DataFrame:
+def match_exists(
+    probes: DataFrame, table: DataFrame, cols: Sequence[str], flag: str = "matched", collation: str | None = None
+) -> DataFrame:
     """Every probe row flagged by whether some table row matches it on all columns.
 
     The table side is reduced to its distinct key combinations first, so the join cannot
-    multiply probe rows."""
-    keys = table.select(*cols).distinct().withColumn("_hit", F.lit(True))
-    return probes.join(keys, list(cols), "left").withColumn(flag, F.coalesce("_hit", F.lit(False))).drop("_hit")
+    multiply probe rows. With a ``collation`` text columns compare under it (for example
+    ``UNICODE_CI_AI``); by default they compare exactly.
+    """
+    def keyed(df: DataFrame, prefix: str) -> list:
+        out = []
+        for c in cols:
+            col = df[c]
+            if collation is not None and dict(df.dtypes)[c] == "string":
+                col = F.collate(col, collation)
+            out.append(col.alias(f"{prefix}{c}"))
+        return out
+
+    keys = table.select(*keyed(table, "_k_")).distinct().withColumn("_hit", F.lit(True))
+    probe_keys = probes.select("*", *keyed(probes, "_p_"))
+    cond = [probe_keys[f"_p_{c}"] == keys[f"_k_{c}"] for c in cols]
+    joined = probe_keys.join(keys, cond, "left")
+    return joined.select(*[probes[c] for c in probes.columns], F.coalesce("_hit", F.lit(False)).alias(flag))
 
 
 def reindex(df: DataFrame, key: str, labels: DataFrame) -> DataFrame:

@@ -186,3 +186,14 @@ def test_large_limits_use_distributed_numbering(spark, monkeypatch):
     assert [(r["id"], r["position"]) for r in last] == [(90, 1), (97, 2)]
     everything = ordering.tail(df.limit(3), ["id"], 5).orderBy("position").collect()
     assert [r["position"] for r in everything] == [1, 2, 3]
+
+
+def test_collation_is_opt_in(spark):
+    users = spark.createDataFrame([("Zoë@Mail.com", "pw")], "email string, password string")
+    probes = spark.createDataFrame([("zoe@mail.com", "pw"), ("Zoë@Mail.com", "pw"), ("zoë@mail.com", "PW")], "email string, password string")
+    exact = [r["matched"] for r in relational.match_exists(probes, users, ["email", "password"]).orderBy("email").collect()]
+    loose = relational.match_exists(probes, users, ["email"], collation="UNICODE_CI_AI").collect()
+    assert sorted(exact) == [False, False, True]
+    assert all(r["matched"] for r in loose)
+    assert relational.lookup_by_key(users, "email", ["zoe@mail.com"]).count() == 0
+    assert relational.lookup_by_key(users, "email", ["zoe@mail.com"], collation="UNICODE_CI_AI").count() == 1
