@@ -303,17 +303,29 @@ def incremental_transaction_load(
 ) -> DataFrame:
     """Load the transaction feed one month at a time, recording each finished month.
 
-    Each month's batch keeps copies once and rejects ids whose rows differ; it inserts only
-    ids not yet in the table. After the append, the month is recorded under
+    Copies count once and an id whose rows differ anywhere in the feed is rejected whole, as
+    in the full warehouse load: a correction that moves an id to another month must not let
+    the earlier month load the old version. The agreement check therefore runs once over the
+    whole feed (one keyed shuffle) and its rows for ``year`` are staged by month in a new
+    folder below the shared checkpoint folder; each batch then reads only its month's folder
+    and inserts only ids not yet in the table. After the append, the month is recorded under
     ``<root>/_progress``; a restart skips recorded months. A stop between the append and the
     record makes the restart repeat that month, which then adds nothing because every id is
     already present. ``stop_after`` ends the run after that month (used to exercise restarts).
     Returns the transaction table.
     """
+    from sparkledger.session import scratch_path
+
     paths = warehouse_paths(root)
     maintain.create_table(spark, paths["transaction"], TRANSACTION)
     progress_path = f"{root.rstrip('/')}/_progress/transaction"
     done = finished_months(spark, progress_path, year)
+    if all(month in done for month in months):
+        return maintain.read_table(spark, paths["transaction"], TRANSACTION)
+    staged_path = scratch_path(spark, "txn-batches")
+    loaded = loaded_transactions(transaction_feed).where(F.col("year") == year)
+    maintain.write_table(loaded, staged_path, TRANSACTION, "error")
+    staged = maintain.read_table(spark, staged_path, TRANSACTION)
 
     def record(month: int) -> None:
         spark.createDataFrame([(year, month)], PROGRESS_SCHEMA).write.mode("append").parquet(progress_path)
@@ -326,8 +338,8 @@ def incremental_transaction_load(
         for month in months:
             if month in done:
                 continue
-            batch = transaction_feed.where((F.col("year") == year) & (F.col("month") == month))
-            _insert_new(spark, paths["transaction"], TRANSACTION, loaded_transactions(batch), skip_empty=False)
+            batch = staged.where(F.col("month") == month)
+            _insert_new(spark, paths["transaction"], TRANSACTION, batch, skip_empty=False)
             pending.append(recorder.submit(record, month))
             if stop_after is not None and month == stop_after:
                 break

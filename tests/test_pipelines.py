@@ -81,6 +81,26 @@ def test_incremental_load_restarts_after_last_finished_month(spark, scratch):
     assert final.count() == cards.incremental_transaction_load(spark, feed, scratch).count()
 
 
+def test_incremental_load_rejects_an_id_corrected_into_another_month(spark, scratch):
+    moved = spark.createDataFrame(
+        [
+            (7, "9000000000000001", 100000001, 1, 9, 5, 2018, "Gas", 20.0),
+            (7, "9000000000000001", 100000001, 1, 2, 6, 2018, "Gas", 20.0),
+            # Copies of one id in two months' batches that agree still load once.
+            (8, "9000000000000001", 100000001, 1, 3, 7, 2018, "Gas", 1.0),
+            (8, "9000000000000001", 100000001, 1, 3, 7, 2018, "Gas", 1.0),
+            # A NULL-day version conflicts with the dated one and keeps the id out.
+            (9, "9000000000000001", 100000001, 1, None, 8, 2018, "Gas", 2.0),
+            (9, "9000000000000001", 100000001, 1, 4, 9, 2018, "Gas", 2.0),
+        ],
+        TRANSACTION_FEED,
+    )
+    feed = transactions(spark).unionByName(moved)
+    final = cards.incremental_transaction_load(spark, feed, scratch)
+    assert sorted(r["transaction_id"] for r in final.collect()) == [1, 5, 6, 8]
+    assert sorted(map(tuple, final.collect())) == sorted(map(tuple, cards.loaded_transactions(feed).collect()))
+
+
 LOAN = {
     "Application_ID": "AP1", "Gender": "Male", "Married": "No", "Dependents": "3+", "Education": "Graduate",
     "Self_Employed": None, "Credit_History": 1, "Property_Area": "Urban", "Income": "low", "Application_Status": "Y",
