@@ -222,15 +222,15 @@ def spend_type_map(loaded: DataFrame) -> DataFrame:
     the top type, and whether 'Test' occurs. The per-customer list holds one entry per type,
     so it is bounded by the number of types, not by the customer's transactions."""
     per_type = loaded.groupBy("cust_ssn", "transaction_type").agg(F.count(F.lit(1)).alias("n"))
-    per_type = per_type.where(F.col("transaction_type").isNotNull())
-    grouped = per_type.groupBy("cust_ssn").agg(
-        F.collect_list(F.struct(F.col("transaction_type").alias("t"), F.col("n").alias("n"))).alias("e")
-    )
+    # A NULL type cannot be a map key; a customer whose types are all NULL keeps a row with
+    # an empty map (collect_list skips the NULL entries).
+    entry = F.when(F.col("transaction_type").isNotNull(), F.struct(F.col("transaction_type").alias("t"), F.col("n").alias("n")))
+    grouped = per_type.groupBy("cust_ssn").agg(F.collect_list(entry).alias("e"))
     counts = F.map_from_entries(F.transform("e", lambda x: F.struct(x["t"], x["n"])))
     return grouped.select("cust_ssn", counts.alias("type_counts")).select(
         "cust_ssn", "type_counts", nested.map_entries_by_value(F.col("type_counts")).alias("types_by_count")
     ).select(
-        "cust_ssn", "type_counts", "types_by_count", F.element_at("types_by_count", 1).alias("top_type"),
+        "cust_ssn", "type_counts", "types_by_count", F.get("types_by_count", 0).alias("top_type"),
         F.map_contains_key("type_counts", "Test").alias("has_test"),
     )
 

@@ -210,3 +210,25 @@ def test_streaming_totals_with_bounded_state_match_for_timely_rows(spark, scratc
         spark, f"{src}/*/*.parquet", f"{scratch}/totals", f"{scratch}/ck", max_files_per_trigger=1, late_days=400
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected))
+
+
+def test_spend_type_map_keeps_customers_with_only_null_types(spark):
+    from sparkledger.plans import accounts
+    from sparkledger.schemas import TRANSACTION
+
+    loaded = spark.createDataFrame(
+        [
+            (1, "9000000000000001", 100000001, 1, 5, 1, 2018, "Gas", 10.0, "20180105"),
+            (2, "9000000000000001", 100000001, 1, 6, 1, 2018, "Test", 1.0, "20180106"),
+            (3, "9000000000000001", 100000001, 1, 7, 1, 2018, "Gas", 2.0, "20180107"),
+            (4, "9000000000000001", 100000001, 1, 8, 1, 2018, None, 3.0, "20180108"),
+            (5, "9000000000000002", 100000002, 1, 8, 1, 2018, None, 3.0, "20180108"),
+        ],
+        TRANSACTION.schema,
+    )
+    got = {r["cust_ssn"]: r for r in accounts.spend_type_map(loaded).collect()}
+    assert got[100000001]["type_counts"] == {"Gas": 2, "Test": 1}
+    assert got[100000001]["types_by_count"] == ["Gas", "Test"] and got[100000001]["top_type"] == "Gas"
+    assert got[100000001]["has_test"] is True
+    assert got[100000002]["type_counts"] == {} and got[100000002]["types_by_count"] == []
+    assert got[100000002]["top_type"] is None and got[100000002]["has_test"] is False
