@@ -6,6 +6,7 @@ import base64
 import functools
 import os
 import re
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -89,10 +90,26 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", how).select(docs.columns)
 
 
+def packed(counts: np.ndarray) -> bytes:
+    """An array of whole numbers as compressed bytes; one with many zeros takes little space."""
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
 def sum_arrays(parts: DataFrame, size: int) -> np.ndarray:
-    """Sum of arrays of ``size`` doubles, one binary value a row, added up on the executors as a tree."""
-    arrays = parts.rdd.map(lambda row: np.frombuffer(row[0], np.float64))
-    return arrays.treeAggregate(np.zeros(size), lambda a, b: a + b, lambda a, b: a + b, depth=2)
+    """Sum of :func:`packed` arrays, one a row. Executors add them up in two steps; the driver gets one array."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            for value in batch.column(0):
+                part = np.frombuffer(zlib.decompress(value.as_py()), np.int64)
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_pydict({"part": [packed(total)]})
+
+    some = parts.repartition(64).mapInArrow(add, "part binary")
+    row = some.repartition(1).mapInArrow(add, "part binary").first()
+    return np.frombuffer(zlib.decompress(row["part"]), np.int64) if row else np.zeros(size, np.int64)
 
 
 def tokenizer_dir(folder: str | None = None) -> str:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common import join_ids, map_columns, mix, pieces, sum_arrays
+from sparkledger.llm.common import join_ids, map_columns, mix, packed, pieces, sum_arrays
 from sparkledger.session import materialize
 
 #: Words of a passage, and the step from one passage to the next.
@@ -102,7 +102,7 @@ def sketch_passages(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarr
                 sums[: SKETCH_ROWS * width] += np.bincount(row * width + column, sign, SKETCH_ROWS * width)
                 sums[SKETCH_ROWS * width : -1] += np.bincount(column, minlength=width)
                 sums[-1] += count
-        yield pa.RecordBatch.from_pydict({"sums": [sums.tobytes()]})
+        yield pa.RecordBatch.from_pydict({"sums": [packed(sums)]})
 
     total = sum_arrays(docs.select("text").mapInArrow(add_up, "sums binary"), size)
     return total[: SKETCH_ROWS * width].reshape(SKETCH_ROWS, width), total[SKETCH_ROWS * width : -1], int(total[-1])

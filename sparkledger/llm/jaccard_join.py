@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,12 +11,12 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common import join_ids, map_columns, mix, pieces
+from sparkledger.llm.common import join_ids, map_columns, mix, packed, pieces, sum_arrays
 from sparkledger.llm.components import connected_components
 from sparkledger.session import materialize
 
 #: Places of the sketch that counts how common n-grams are.
-LOAD_BITS = 20
+LOAD_BITS = 22
 
 
 def shingle_set(text: str, size: int) -> np.ndarray:
@@ -61,17 +60,15 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
                 nothing = pa.nulls(len(sets), pa.binary())
                 yield pa.record_batch([ids, pa.array([len(s) for s in sets], pa.int64()), pa.array(names), nothing], ["doc_id", "n", "set_id", "load"])
         if ids is not None:
-            packed = zlib.compress(load.astype(np.uint32).tobytes(), 1)
             nothing = pa.nulls(1, pa.int64())
-            yield pa.record_batch([pa.nulls(1, ids.type), nothing, nothing, pa.array([packed], pa.binary())], ["doc_id", "n", "set_id", "load"])
+            yield pa.record_batch([pa.nulls(1, ids.type), nothing, nothing, pa.array([packed(load)], pa.binary())], ["doc_id", "n", "set_id", "load"])
 
     return docs.select("doc_id", "text").mapInArrow(run, result)
 
 
 def common_order(described: DataFrame) -> np.ndarray:
     """How common the shingles of each hashed place are, over all documents."""
-    parts = described.where("load is not null").select("load").rdd.map(lambda r: np.frombuffer(zlib.decompress(r[0]), np.uint32).astype(np.int64))
-    total = parts.treeAggregate(np.zeros(1 << LOAD_BITS, np.int64), lambda a, b: a + b, lambda a, b: a + b, depth=2)
+    total = sum_arrays(described.where("load is not null").select("load"), 1 << LOAD_BITS)
     return np.minimum(total, 65535).astype(np.uint16)
 
 
@@ -109,6 +106,19 @@ def least_overlap(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / F.lit(100.0 + percent) - 1e-9)
 
 
+def may_be_similar(n_a: Column, position_a: Column, n_b: Column, position_b: Column, percent: int) -> Column:
+    """Whether two sets can be similar whose first common shingle lies at these positions."""
+    enough = least_overlap(n_a, n_b, percent)
+    return (F.least(n_a, n_b) >= enough) & (F.least(n_a - position_a, n_b - position_b) >= enough)
+
+
+def in_order(a: str, n_a: str, b: str, n_b: str, rows: DataFrame) -> DataFrame:
+    """Distinct pairs of sets with their sizes, the smaller id first."""
+    first, second = F.struct(F.col(a).alias("id"), F.col(n_a).alias("n")), F.struct(F.col(b).alias("id"), F.col(n_b).alias("n"))
+    both = rows.select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y"))
+    return both.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")).distinct()
+
+
 def verify(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int) -> DataFrame:
     """Count the common shingles of pairs ``a``, ``b`` of sets, reading only the documents they need."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
@@ -123,7 +133,6 @@ def verify(pairs: DataFrame, docs: DataFrame, members: DataFrame, size: int) ->
         return work
 
     sets = map_columns(join_ids(docs.select("doc_id", "text"), first, "left_semi").select("text"), "set_id bigint, grams array<bigint>", start)
-    sets = materialize(sets)
     with_a = pairs.join(sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a")), "a")
     with_both = with_a.join(sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b")), "b")
     return with_both.select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("common")).distinct()
@@ -150,44 +159,49 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     width = -math.log(percent / 100 - 0.001)
     block = F.floor(F.log("n") / width).cast("int")
     entries = list_prefixes(docs.where("doc_id is not null"), size, percent, common_order(described))
-    of_token = Window.partitionBy("token")
-    # Most shingles are in one set only; they go before anything else is done.
-    index = materialize(
-        entries.withColumns({"least": F.min("set_id").over(of_token), "most": F.max("set_id").over(of_token)})
+    of_token, of_block = Window.partitionBy("token"), Window.partitionBy("token", "block")
+    # Most shingles are in one set only; they go before anything else is done. The pivot of a block is the
+    # set where the shingle comes earliest: a changed copy has rare shingles of its own before it.
+    index = (
+        entries.repartition("token")
+        .withColumns({"least": F.min("set_id").over(of_token), "most": F.max("set_id").over(of_token)})
         .where("least <> most")
-        .select("token", "set_id", "n", "position", block.alias("block"))
+        .select("token", block.alias("block"), "set_id", "n", "position")
         .distinct()
+        .withColumn("pivot", F.min(F.struct("position", "set_id", "n")).over(of_block))
+        .select("token", "block", "set_id", "n", "position", *(F.col(f"pivot.{c}").alias(f"pivot_{c}") for c in ("set_id", "n", "position")))
     )
-    pivots = index.groupBy("token", "block").agg(F.min(F.struct("set_id", "n")).alias("pivot"))
-    stars = index.join(pivots, ["token", "block"]).select("token", "set_id", "n", "position", "block", F.col("pivot.set_id").alias("pivot"), F.col("pivot.n").alias("pivot_n"))
-    pairs = stars.where("set_id <> pivot").select(F.col("pivot").alias("a"), F.col("set_id").alias("b"), F.col("pivot_n").alias("n_a"), F.col("n").alias("n_b")).distinct()
+    index = materialize(index)
+    can_link = may_be_similar(*(F.col(c) for c in ("pivot_n", "pivot_position", "n", "position")), percent)
+    pairs = index.where("set_id <> pivot_set_id").where(can_link)
+    pairs = pairs.select(F.col("pivot_set_id").alias("a"), F.col("set_id").alias("b"), F.col("pivot_n").alias("n_a"), F.col("n").alias("n_b")).distinct()
     similar = F.col("common") >= least_overlap(F.col("n_a"), F.col("n_b"), percent)
     known = materialize(verify(materialize(pairs), docs, members, size))
-    links = known.where(similar).select("a", "b")
-    groups = connected_components(links)
-
-    likeness = (F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("likeness")
-    rows = (
-        stars.join(known.select(F.col("a").alias("pivot"), F.col("b").alias("set_id"), likeness), ["pivot", "set_id"], "left")
-        .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
-        .select("token", "block", "set_id", "n", "position", "pivot", F.coalesce("likeness", F.lit(1.0)).alias("likeness"), F.coalesce("component", "set_id").alias("component"))
+    groups = connected_components(known.where(similar).select("a", "b"))
+
+    # What each set is known to be: its group, and its likeness to the pivots it was compared with.
+    likeness = F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))
+    answers = known.groupBy(F.col("b").alias("set_id")).agg(F.map_from_entries(F.collect_list(F.struct("a", likeness))).alias("likeness"))
+    answers = answers.join(groups.withColumnRenamed("node", "set_id"), "set_id", "full")
+    rows = index.join(answers, "set_id", "left").select(
+        "token", "block", "set_id", "n", "position", "pivot_set_id", F.coalesce("component", "set_id").alias("component"),
+        F.when(F.col("set_id") == F.col("pivot_set_id"), 1.0).otherwise(F.try_element_at("likeness", "pivot_set_id")).alias("likeness"),
     )
     # The largest group of each list needs no comparison within itself: only the other rows look for partners.
-    counted = rows.groupBy("token", "component").count().groupBy("token").agg(F.max(F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    rows = materialize(rows.join(counted.where("groups > 1").select("token", F.col("main.component").alias("main")), "token"))
-    x = rows.where("component <> main").withColumn("block", F.explode(F.array(F.col("block") - 1, "block", F.col("block") + 1))).alias("x")
-    y = rows.alias("y")
-    enough = least_overlap(F.col("x.n"), F.col("y.n"), percent)
+    group_size = F.count("*").over(Window.partitionBy("token", "component"))
+    main = F.max(F.struct("group_size", "component")).over(of_token)
+    rows = rows.repartition("token").withColumn("group_size", group_size).withColumns({"main": main, "entries": F.count("*").over(of_token)})
+    rows = rows.where("main.group_size < entries").withColumn("main", F.col("main.component"))
+    x, y = rows.where("component <> main").alias("x"), rows.alias("y")
+    too_far = (F.col("x.pivot_set_id") == F.col("y.pivot_set_id")) & (F.abs(F.col("x.likeness") - F.col("y.likeness")) > 1 - percent / 100 + 1e-9)
     left_over = (
-        x.join(y, ["token", "block"])
-        .where("x.component <> y.component and (y.component = y.main or x.set_id < y.set_id)")
-        .where((F.least("x.n", "y.n") >= enough) & (F.least(F.col("x.n") - F.col("x.position"), F.col("y.n") - F.col("y.position")) >= enough))
-        .where((F.col("x.pivot") != F.col("y.pivot")) | (F.abs(F.col("x.likeness") - F.col("y.likeness")) <= 1 - percent / 100 + 1e-9))
-        .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"),
-                F.when(F.col("x.set_id") < F.col("y.set_id"), F.col("x.n")).otherwise(F.col("y.n")).alias("n_a"),
-                F.when(F.col("x.set_id") < F.col("y.set_id"), F.col("y.n")).otherwise(F.col("x.n")).alias("n_b"))
-        .distinct()
+        x.join(y, F.col("x.token") == F.col("y.token"))
+        .where("abs(x.block - y.block) <= 1 and x.component <> y.component and (y.component = y.main or x.set_id < y.set_id)")
+        .where(may_be_similar(*(F.col(c) for c in ("x.n", "x.position", "y.n", "y.position")), percent))
+        .where(~F.coalesce(too_far, F.lit(False)))
     )
+    left_over = in_order("x.set_id", "x.n", "y.set_id", "y.n", left_over)
+    left_over = left_over.join(in_order("a", "n_a", "b", "n_b", known), ["a", "b"], "left_anti")
     more = verify(materialize(left_over), docs, members, size).where(similar).select("a", "b")
     groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(more))
 
