@@ -101,3 +101,9 @@ def xpath_texts(c: Column, path: str) -> Column:
 def xpath_count(c: Column, path: str) -> Column:
     """Number of nodes matched by an XPath expression, as a bigint."""
     return F.xpath_long(c, F.lit(f"count({path})"))
+
+
+def object_keys(json_text: Column) -> Column:
+    """Keys of a text that is one JSON object and nothing else; NULL for any other text."""
+    alone = F.json_array_length(F.concat(F.lit("["), json_text, F.lit("]"))) == 1
+    return F.when(alone & F.try_parse_json(json_text).isNotNull(), F.json_object_keys(json_text))

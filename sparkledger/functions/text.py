@@ -58,7 +58,7 @@ def strip_leading(c: str | Column, chars: str) -> Column:
 
 def strip_trailing(c: str | Column, chars: str) -> Column:
     """Remove every trailing character that is in ``chars``."""
-    return F.regexp_replace(col(c), "[" + _char_class(chars) + "]+$", "")
+    return F.regexp_replace(col(c), "[" + _char_class(chars) + r"]+\z", "")
 
 
 def keep_alphanumeric(c: str | Column) -> Column:
@@ -140,3 +140,8 @@ def format_percent(c: str | Column, digits: int = 2) -> Column:
 def format_us_date(year: str | Column, month: str | Column, day: str | Column) -> Column:
     """MM/DD/YYYY with zero padding, from date parts (impossible dates kept as given)."""
     return F.format_string("%02d/%02d/%04d", col(month), col(day), col(year))
+
+
+def row_hash(seed: int, columns: list[str]) -> Column:
+    """64-bit hash of a row; NULLs count, unlike in the plain hash, and each seed gives another hash."""
+    return F.xxhash64(F.lit(seed), *[x for c in columns for x in (F.col(c), F.col(c).isNull())])

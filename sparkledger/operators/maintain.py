@@ -1,9 +1,9 @@
 """Keyed-table maintenance on immutable files: create, check, insert, upsert, patch, update.
 
 Parquet files cannot be updated in place, so every merge computes the table's next state as a
-DataFrame. Insert-only merges append just the new keys (no rewrite); merges that replace rows
-rewrite the table from a checkpointed next state, and only when something actually changed,
-so rerunning a load on the same input writes nothing.
+DataFrame. Merges only append: new keys, or newer versions of known ones, of which reads take the
+newest. No stored file is replaced, so a failed write loses nothing, and rerunning a load on the
+same input writes nothing.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkledger.functions.nested import object_keys
 from sparkledger.functions.text import strip_whitespace
 from sparkledger.schemas import TableSpec
 from sparkledger.session import materialize, path_exists
@@ -33,8 +34,12 @@ def create_table(spark: SparkSession, path: str, spec: TableSpec) -> bool:
 
 
 def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
-    """The table at ``path`` in the spec's column order (partition columns included)."""
-    return spark.read.schema(spec.schema).parquet(path).select(*spec.schema.fieldNames())
+    """The table at ``path`` in the spec's column order (partition columns included).
+
+    Tables that store versions of rows show the newest of each key.
+    """
+    rows = spark.read.schema(spec.schema).parquet(path).select(*spec.schema.fieldNames())
+    return newest_rows(rows, spec) if spec.newest else rows
 
 
 def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str) -> None:
@@ -45,17 +50,32 @@ def write_table(df: DataFrame, path: str, spec: TableSpec, mode: str) -> None:
     writer.parquet(path)
 
 
-def overwrite_table(df: DataFrame, path: str, spec: TableSpec | None = None) -> None:
-    """Replace the table at ``path`` with ``df``, which may itself read ``path``.
+def version_of(spec: TableSpec) -> Column:
+    """What orders the versions of a row; the whole row breaks ties, so the order never depends on files."""
+    places = [F.expr(e).alias(f"_v{i}") for i, e in enumerate(spec.newest)]
+    return F.struct(*places, F.struct(*spec.schema.fieldNames()).alias("_row"))
+
+
+def newest_rows(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The newest version of each key."""
+    cols = spec.schema.fieldNames()
+    newest = rows.groupBy(*spec.key).agg(F.max(version_of(spec)).alias("_w"))
+    # Key columns are the grouping columns, so a filter on them reaches the scan.
+    return newest.select(*[F.col(c) if c in spec.key else F.col(f"_w._row.{c}").alias(c) for c in cols])
 
-    The next state is checkpointed first, so the write no longer depends on the files it is
-    about to replace.
+
+def append_newer(spark: SparkSession, path: str, spec: TableSpec, rows: DataFrame) -> None:
+    """Add the rows that are newer than what the table holds under their key.
+
+    Stored files are never replaced: a write that fails loses nothing, and repeating it adds only what
+    is missing. Repeating a finished one writes nothing.
     """
-    state = materialize(df)
-    if spec is None:
-        state.write.mode("overwrite").parquet(path)
-    else:
-        write_table(state, path, spec, "overwrite")
+    stored = read_table(spark, path, spec).withColumn("_stored", version_of(spec)).select(*spec.key, "_stored")
+    fresh = newest_rows(rows, spec).withColumn("_version", version_of(spec))
+    newer = fresh.join(stored, list(spec.key), "left").where("_stored is null or _version > _stored")
+    newer = materialize(newer.select(*spec.schema.fieldNames()))
+    if not newer.isEmpty():
+        write_table(newer, path, spec, "append")
 
 
 # Constraint checks -------------------------------------------------------------------------
@@ -106,9 +126,9 @@ def require_keys(json_text: Column, keys: Sequence[str], present: Column | None
     """For JSON text: (is it a JSON object, list of required keys it lacks, in ``keys`` order).
 
     A key holding null counts as present. Text that is not a JSON object lacks every key.
-    ``present`` may pass an already computed ``json_object_keys`` of the text.
+    ``present`` may pass the already computed ``object_keys`` of the text.
     """
-    present = F.json_object_keys(json_text) if present is None else present
+    present = object_keys(json_text) if present is None else present
     is_object = present.isNotNull()
     wanted = F.array(*[F.lit(k) for k in keys])
     missing = F.when(is_object, F.filter(wanted, lambda k: ~F.array_contains(present, k))).otherwise(wanted)
@@ -179,11 +199,6 @@ def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], seq: str) ->
     return first_per_key(both, key, seq, latest=True).select(*cols)
 
 
-def changed_rows(next_state: DataFrame, current: DataFrame) -> DataFrame:
-    """Rows of ``next_state`` that are not in ``current`` (NULLs compare equal)."""
-    return next_state.exceptAll(current)
-
-
 def patch_rows(target: DataFrame, patches: DataFrame, key: Sequence[str], editable: Sequence[str]) -> DataFrame:
     """Apply keyed patches to editable fields.
 

@@ -84,13 +84,18 @@ CALL_LIST = _schema(
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A keyed table: its name, schema, primary key and text length limits (characters)."""
+    """A keyed table: its name, schema, primary key and text length limits (characters).
+
+    With ``newest``, the stored files hold versions of rows: of the rows with equal keys, the one for
+    which these SQL expressions are greatest counts.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
     limits: dict[str, int] = field(default_factory=dict)
     partition_by: tuple[str, ...] = ()
+    newest: tuple[str, ...] = ()
 
 
 CUSTOMER = TableSpec(
@@ -108,6 +113,7 @@ CUSTOMER = TableSpec(
         "street_name": 100, "apt_no": 10, "cust_city": 50, "cust_state": 50, "cust_country": 50,
         "cust_zip": 10, "cust_phone": 20, "cust_email": 100, "last_updated": 50, "address": 200,
     },
+    newest=("try_to_timestamp(last_updated)", "last_updated"),
 )
 
 BRANCH = TableSpec(
@@ -119,6 +125,7 @@ BRANCH = TableSpec(
         "branch_name": 100, "branch_street": 100, "branch_city": 50, "branch_state": 50,
         "branch_zip": 10, "branch_phone": 20, "last_updated": 50,
     },
+    newest=("try_to_timestamp(last_updated)", "last_updated"),
 )
 
 TRANSACTION = TableSpec(
@@ -148,6 +155,7 @@ LOAN_APPLICATION = TableSpec(
         "application_id": 20, "gender": 10, "married": 10, "dependents": 10, "education": 50,
         "self_employed": 10, "property_area": 20, "income": 20, "application_status": 5,
     },
+    newest=("last_fetch_seq",),
 )
 
 WAREHOUSE = (CUSTOMER, BRANCH, TRANSACTION)

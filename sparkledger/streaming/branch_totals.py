@@ -3,8 +3,8 @@
 Rows with a NULL date part are left out; impossible dates are kept as given. Exact copies count
 once through streaming deduplication (its state holds one entry per distinct row; use the
 RocksDB state store provider when that state outgrows executor memory). The streaming
-aggregate emits changed groups in update mode, and each micro-batch replaces those groups'
-rows in the totals table, so a replayed batch writes the same values again and late rows
+aggregate emits changed groups in update mode, and each micro-batch adds those groups to the
+totals table, of which reads take the newest, so a replayed batch changes nothing and late rows
 simply update their day.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType, LongType, StructField, StructType
 
 from sparkledger.operators import maintain
+from sparkledger.functions.text import row_hash
 from sparkledger.operators.stats import cents
 from sparkledger.schemas import TRANSACTION_FEED, TableSpec
 from sparkledger.session import scratch_path
@@ -34,41 +35,32 @@ TOTALS = TableSpec(
 )
 
 
-def event_day(year: str, month: str, day: str):
-    """A timestamp standing for a transaction's date, defined even for impossible dates (day 0
-    or 31 February fall on the neighbouring days), used only to age streaming state."""
-    first = F.make_date(F.col(year), F.least(F.greatest(F.col(month), F.lit(1)), F.lit(12)), F.lit(1))
-    return F.date_add(first, F.col(day) - 1).cast("timestamp")
+#: Each micro-batch stores the groups it changed; the newest batch's row counts.
+STORED = TableSpec(TOTALS.name, StructType([*TOTALS.schema.fields, StructField("batch_id", LongType())]), TOTALS.key, newest=("batch_id",))
 
 
-def running_totals(transactions: DataFrame, late_days: int | None = None) -> DataFrame:
+def running_totals(transactions: DataFrame) -> DataFrame:
     """Per (branch, year, month, day): distinct rows and their exact value total.
 
-    With ``late_days`` on a stream, deduplication state older than that many days behind the
-    latest transaction date is dropped, which bounds the state; rows arriving later than that
-    are then ignored. Without it every late row is counted and the state keeps every
-    distinct row.
+    On a stream every late row counts, so the state keeps a key per distinct row: its transaction id and
+    two hashes of the whole row.
     """
     dated = transactions.where(F.col("year").isNotNull() & F.col("month").isNotNull() & F.col("day").isNotNull())
-    if late_days is not None:
-        dated = dated.withColumn("_event", event_day("year", "month", "day")).withWatermark("_event", f"{late_days} days")
-    return dated.dropDuplicates().groupBy(*KEYS).agg(
+    keyed = dated.select(*KEYS, "transaction_value", "transaction_id", *(row_hash(seed, dated.columns).alias(f"_h{seed}") for seed in (1, 2)))
+    return keyed.dropDuplicates(["transaction_id", "_h1", "_h2"]).groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("txn_count"),
         F.coalesce(F.sum(cents("transaction_value")), F.lit(0)).cast("decimal(18,2)").alias("total_value"),
     )
 
 
-def replace_groups(table: str, spec: TableSpec):
-    """A ``foreachBatch`` function that replaces the batch's groups in the table at ``table``."""
+def store_groups(table: str):
+    """A ``foreachBatch`` function that adds the batch's groups to the table at ``table``.
+
+    A batch that is repeated after a failure adds equal rows under the same number, which changes nothing.
+    """
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        maintain.create_table(spark, table, spec)
-        current = maintain.read_table(spark, table, spec)
-        keys = list(spec.key)
-        updated = batch.select(*spec.schema.fieldNames())
-        next_state = current.join(updated.select(*keys), keys, "left_anti").unionByName(updated)
-        maintain.overwrite_table(next_state, table)
+        maintain.write_table(batch.withColumn("batch_id", F.lit(epoch_id).cast("long")), table, STORED, "append")
 
     return merge
 
@@ -79,18 +71,17 @@ def branch_daily_totals_stream(
     table: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    late_days: int | None = None,
 ) -> DataFrame:
     """Stream the transaction files under ``source`` into the totals table at ``table`` until
     caught up, resuming from ``checkpoint``; returns the totals table."""
     stream = parquet_stream(spark, source, TRANSACTION_FEED, max_files_per_trigger)
     writer = (
-        running_totals(stream, late_days).writeStream.outputMode("update")
-        .foreachBatch(replace_groups(table, TOTALS)).option("checkpointLocation", checkpoint)
+        running_totals(stream).writeStream.outputMode("update")
+        .foreachBatch(store_groups(table)).option("checkpointLocation", checkpoint)
     )
     run_until_caught_up(writer)
-    maintain.create_table(spark, table, TOTALS)
-    return maintain.read_table(spark, table, TOTALS)
+    maintain.create_table(spark, table, STORED)
+    return maintain.read_table(spark, table, STORED).drop("batch_id")
 
 
 def run_streaming_branch_daily_totals(spark: SparkSession, folder: str) -> DataFrame:

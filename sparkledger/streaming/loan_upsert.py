@@ -14,16 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from sparkledger.operators import maintain
 from sparkledger.plans import loans
 from sparkledger.schemas import LOAN_APPLICATION, LOAN_FEED
-from sparkledger.session import scratch_path
+from sparkledger.session import materialize, scratch_path
 from sparkledger.streaming.common import parquet_stream, run_until_caught_up, single_file_glob
 
 
 def upsert_batch(table: str, quarantine: str):
     def merge(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        loans.rejected_records(batch).write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
+        checked = materialize(loans.check_records(batch))
+        loans.rejected(checked).write.mode("overwrite").parquet(f"{quarantine}/batch={epoch_id}")
         maintain.create_table(spark, table, LOAN_APPLICATION)
-        loans.merge_latest_loans(spark, table, loans.latest_accepted(batch))
+        maintain.append_newer(spark, table, LOAN_APPLICATION, loans.latest(checked))
 
     return merge
 
