@@ -61,19 +61,12 @@ def global_row_number(df: DataFrame, order: OrderSpec, name: str = "row_number")
     return numbered.drop("_part", "_mono", "_first", "_offset")
 
 
-# Above this many rows, a per-task top-k buffer is replaced by distributed numbering.
-IN_TASK_LIMIT = 100_000
-
-
-def top_k(df: DataFrame, order: OrderSpec, k: int, rank_name: str = "rank", in_task_limit: int = IN_TASK_LIMIT) -> DataFrame:
+def top_k(df: DataFrame, order: OrderSpec, k: int, rank_name: str = "rank") -> DataFrame:
     """The first ``k`` rows of ``order`` with their 1-based rank.
 
-    For small k the limit keeps at most k rows per partition before the merge, so only k rows
-    are ranked. For k above ``in_task_limit`` the rows are numbered by a distributed sort and
-    filtered instead, so no task holds k rows.
+    Each partition keeps at most k rows before the merge, and one task ranks k rows. For a k near the
+    size of the table, filter :func:`global_row_number` instead.
     """
-    if k > in_task_limit:
-        return global_row_number(df, order, rank_name).where(F.col(rank_name) <= k)
     first = df.orderBy(*_cols(order)).limit(k)
     return first.withColumn(rank_name, F.row_number().over(Window.orderBy(*_cols(order))))
 
@@ -84,28 +77,17 @@ def head(df: DataFrame, order: OrderSpec, n: int, position: str = "position") ->
 
 
 def tail(df: DataFrame, order: Sequence[str], n: int, position: str = "position") -> DataFrame:
-    """Last ``n`` rows of an ascending ``order``, returned in forward order with positions 1..n.
-
-    Large n uses distributed numbering, as in ``top_k``."""
-    reverse = [F.col(c).desc() for c in order]
-    if n > IN_TASK_LIMIT:
-        # Number from the end; the earliest returned row gets position 1.
-        kept = F.least(F.lit(n), df.select(F.count(F.lit(1))).scalar())
-        numbered = global_row_number(df, reverse, "_back").where(F.col("_back") <= n)
-        return numbered.withColumn(position, kept + 1 - F.col("_back")).drop("_back")
-    last = df.orderBy(*reverse).limit(n)
+    """Last ``n`` rows of an ascending ``order``, returned in forward order with positions 1..n."""
+    last = df.orderBy(*[F.col(c).desc() for c in order]).limit(n)
     return last.withColumn(position, F.row_number().over(Window.orderBy(*[F.col(c) for c in order])))
 
 
-def row_at(df: DataFrame, order: OrderSpec, position: int, in_task_limit: int = IN_TASK_LIMIT) -> DataFrame:
+def row_at(df: DataFrame, order: OrderSpec, position: int) -> DataFrame:
     """The row at a zero-based ``position`` of ``order`` (no row past the end).
 
-    Small positions keep only the first ``position + 1`` rows per partition; larger ones use
-    distributed numbering. ``order`` should end in a unique key.
+    Each partition keeps its first ``position + 1`` rows. For a position far into a large table, filter
+    :func:`global_row_number` instead. ``order`` should end in a unique key.
     """
-    if position >= in_task_limit:
-        numbered = global_row_number(df, order, "_pos")
-        return numbered.where(F.col("_pos") == position + 1).drop("_pos")
     return df.orderBy(*_cols(order)).offset(position).limit(1)
 
 
