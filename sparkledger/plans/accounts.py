@@ -41,7 +41,7 @@ def transactions_by_zip(loaded: DataFrame, customers: DataFrame, zip_code: str,
     """A month's transactions of customers living in one ZIP (exact text), latest day first."""
     living = customers.where(F.col("cust_zip") == F.lit(zip_code)).select(F.col("ssn").alias("cust_ssn"))
     month_rows = loaded.where((F.col("year") == year) & (F.col("month") == month))
-    return month_rows.join(living, "cust_ssn", "left_semi").select(*TXN_OUT).orderBy(F.col("day").desc())
+    return month_rows.join(living, "cust_ssn", "left_semi").select(*TXN_OUT).orderBy(F.col("day").desc(), "transaction_id")
 
 
 def run_transactions_by_zip(spark: SparkSession, folder: str, zip_code: str = "13554", month: int = 6, year: int = 2018) -> DataFrame:
@@ -56,7 +56,7 @@ def transactions_between(
     known = customer_feed.where(F.col("ssn") == ssn).select(F.col("ssn").alias("cust_ssn")).distinct()
     rows = relational.filter_date_parts(loaded.where(F.col("cust_ssn") == ssn), "year", "month", "day", start, end)
     return rows.join(known, "cust_ssn", "left_semi").select(*TXN_OUT).orderBy(
-        F.col("year").desc(), F.col("month").desc(), F.col("day").desc()
+        F.col("year").desc(), F.col("month").desc(), F.col("day").desc(), "transaction_id"
     )
 
 
@@ -437,7 +437,7 @@ def validate_customer_fields(customer_feed: DataFrame) -> DataFrame:
     """Distinct raw rows with the account-query rules they fail: nine-digit SSN, five-digit ZIP."""
     rules = {
         "ssn": F.col("ssn").between(100000000, 999999999),
-        "zip": F.col("cust_zip").rlike("^[0-9]{5}$"),
+        "zip": F.col("cust_zip").rlike(r"\A[0-9]{5}\z"),
     }
     return customer_feed.distinct().select(
         "ssn", "last_updated", "cust_zip", maintain.validate_fields(rules).alias("failed_rules")
@@ -541,13 +541,13 @@ def run_monthly_txn_volume(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_branch_totals(branch_feed: DataFrame, loaded: DataFrame) -> DataFrame:
-    """Transaction count and exact value per branch state. Transactions are aggregated per
-    branch first, so the join to branches carries one row per branch."""
+    """Transaction count and exact value per branch state; NULL stands for branches missing from the
+    feed. Transactions are aggregated per branch first, so the join carries one row per branch."""
     per_branch = loaded.groupBy("branch_code").agg(
         F.count(F.lit(1)).alias("n"), F.sum(stats.cents("transaction_value")).alias("v")
     )
     states = cards.current_branches(branch_feed).select("branch_code", "branch_state")
-    return per_branch.join(states, "branch_code").groupBy("branch_state").agg(
+    return per_branch.join(states, "branch_code", "left").groupBy("branch_state").agg(
         F.sum("n").alias("txn_count"), F.sum("v").cast("decimal(18,2)").alias("total_value")
     )
 

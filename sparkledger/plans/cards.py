@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.text import format_phone, title_case
+from sparkledger.functions.text import row_hash
 from sparkledger.operators import maintain
 from sparkledger.schemas import (
     BRANCH,
@@ -100,36 +101,50 @@ def _length_reason(spec: TableSpec) -> Column:
     return F.when(F.size(too_long) > 0, F.concat(F.lit("too long: "), F.array_join(too_long, ",")))
 
 
+def grouped_transactions(raw: DataFrame) -> DataFrame:
+    """One row per transaction_id with ``input_rows`` and what speaks against loading it.
+
+    ``agreed`` tells that all its rows are copies: two hashes of the whole row are the same in all. Then
+    the least value of a column is its value. Each column is an aggregate of its own, so queries shuffle
+    only those they use.
+    """
+    cleaned, cols = clean_transactions(raw), TRANSACTION.schema.fieldNames()
+    marked = cleaned.withColumns(
+        {
+            "_h1": row_hash(1, cols), "_h2": row_hash(2, cols),
+            "_dateless": F.col("year").isNull() | F.col("month").isNull() | F.col("day").isNull(),
+            "_long": F.size(maintain.over_length(TRANSACTION)) > 0,
+        }
+    )
+    ends = [f(h).alias(f"{h}_{f.__name__}") for h in ("_h1", "_h2") for f in (F.min, F.max)]
+    per_id = marked.groupBy("transaction_id").agg(
+        *[F.min(c).alias(c) for c in cols if c != "transaction_id"], *ends, F.count(F.lit(1)).alias("input_rows"),
+        F.max("_dateless").alias("dateless"), F.max("_long").alias("over_long"),
+    )
+    agreed = (F.col("_h1_min") == F.col("_h1_max")) & (F.col("_h2_min") == F.col("_h2_max"))
+    return per_id.withColumn("agreed", agreed).select(*cols, "input_rows", "agreed", "dateless", "over_long")
+
+
 def transaction_status(raw: DataFrame) -> DataFrame:
     """One row per transaction_id: its agreed row, ``input_rows`` and a quarantine ``reason``.
 
     ``reason`` is NULL for a loadable transaction; otherwise it names why the id is held back:
     rows that still differ after copies collapse, a missing date part, or an over-long value.
     """
-    cleaned = clean_transactions(raw)
-    cols = TRANSACTION.schema.fieldNames()
-    row = F.struct(*[F.col(c) for c in cols])
-    per_id = cleaned.groupBy("transaction_id").agg(
-        F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("input_rows")
-    )
-    agreed = per_id.select(
-        F.col("_lo").eqNullSafe(F.col("_hi")).alias("_agreed"), "input_rows",
-        *[F.col(c) if c == "transaction_id" else F.col(f"_lo.{c}").alias(c) for c in cols],
-    )
     reason = (
         F.when(F.col("transaction_id").isNull(), F.lit("missing transaction_id"))
-        .when(~F.col("_agreed"), F.lit("conflicting rows for transaction_id"))
-        .when(F.col("timeid").isNull(), F.lit("missing date part"))
+        .when(~F.col("agreed"), F.lit("conflicting rows for transaction_id"))
+        .when(F.col("dateless"), F.lit("missing date part"))
         .otherwise(_length_reason(TRANSACTION))
     )
-    return agreed.withColumn("reason", reason).drop("_agreed")
+    return grouped_transactions(raw).withColumn("reason", reason).drop("agreed", "dateless", "over_long")
 
 
 def loaded_transactions(raw: DataFrame) -> DataFrame:
     """The transactions a warehouse load keeps: copies once, conflicting ids and rows with a
     NULL date part (or an over-long value) left out, with the ``timeid`` key added."""
-    status = transaction_status(raw)
-    return status.where(F.col("reason").isNull()).select(*TRANSACTION.schema.fieldNames())
+    usable = grouped_transactions(raw).where("transaction_id is not null and agreed and not dateless and not over_long")
+    return usable.select(*TRANSACTION.schema.fieldNames())
 
 
 def _latest_by_update(rows: DataFrame, key: str, cols: list[str]) -> DataFrame:
@@ -188,23 +203,6 @@ def create_warehouse(spark: SparkSession, root: str) -> None:
         maintain.create_table(spark, warehouse_paths(root)[spec.name], spec)
 
 
-def _merge_latest(spark: SparkSession, path: str, spec: TableSpec, incoming: DataFrame) -> None:
-    """Upsert by key where the latest ``last_updated`` wins; rewrite only when rows change.
-
-    A first load into an empty table writes the incoming rows directly; later loads compute
-    the next state from stored and incoming rows and rewrite only if it differs.
-    """
-    current = maintain.read_table(spark, path, spec)
-    cols = spec.schema.fieldNames()
-    if current.isEmpty():
-        maintain.write_table(_latest_by_update(incoming.select(*cols), spec.key[0], cols), path, spec, "overwrite")
-        return
-    both = current.unionByName(incoming.select(*cols))
-    next_state = _latest_by_update(both, spec.key[0], cols).select(*cols)
-    if not maintain.changed_rows(next_state, current).isEmpty():
-        maintain.overwrite_table(next_state, path, spec)
-
-
 def _insert_new(spark: SparkSession, path: str, spec: TableSpec, incoming: DataFrame, skip_empty: bool = True) -> None:
     """Append rows whose key is not yet in the table; an existing row always wins.
 
@@ -218,8 +216,11 @@ def _insert_new(spark: SparkSession, path: str, spec: TableSpec, incoming: DataF
         maintain.write_table(new_rows, path, spec, "append")
 
 
-def _quarantine(status: DataFrame, path: str) -> None:
-    status.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(path)
+def _quarantine(cleaned: DataFrame, status: DataFrame, key: str, path: str) -> None:
+    """Store every version of the rejected rows, with ``input_rows`` copies each and the reason."""
+    held = status.where(F.col("reason").isNotNull()).select(F.col(key).alias("_key"), "reason")
+    rows = cleaned.join(held, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+    rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("input_rows")).write.mode("overwrite").parquet(path)
 
 
 def load_card_warehouse(
@@ -239,15 +240,15 @@ def load_card_warehouse(
     create_warehouse(spark, root)
     paths = warehouse_paths(root)
     plans = [
-        (CUSTOMER, customer_status(customer_feed), _merge_latest),
-        (BRANCH, branch_status(branch_feed), _merge_latest),
-        (TRANSACTION, transaction_status(transaction_feed), _insert_new),
+        (CUSTOMER, clean_customers(customer_feed), customer_status(customer_feed), maintain.append_newer),
+        (BRANCH, clean_branches(branch_feed), branch_status(branch_feed), maintain.append_newer),
+        (TRANSACTION, clean_transactions(transaction_feed), transaction_status(transaction_feed), _insert_new),
     ]
 
-    def load_one(spec: TableSpec, status: DataFrame, merge) -> tuple[str, int, int, int]:
+    def load_one(spec: TableSpec, cleaned: DataFrame, status: DataFrame, merge) -> tuple[str, int, int, int]:
         # The keyed status is read three times (quarantine, merge, counts): compute it once.
         status = materialize(status)
-        _quarantine(status, f"{root.rstrip('/')}/_quarantine/{spec.name}")
+        _quarantine(cleaned, status, spec.key[0], f"{root.rstrip('/')}/_quarantine/{spec.name}")
         merge(spark, paths[spec.name], spec, status.where(F.col("reason").isNull()))
         counts = status.agg(
             F.sum("input_rows").alias("rows_read"),

@@ -7,7 +7,7 @@ well-formed XML lands in the corrupt-record column and is quarantined instead of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,10 +32,17 @@ def read_docs(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, CATALOG_TABLE, CATALOG_DOCS)
 
 
+def single_root(xml: Column, root: str) -> Column:
+    """One root element with nothing but comments and white space around it, which the parser lets pass."""
+    around = r"(?:\s|<!--(?:(?!--).)*-->|<\?(?:(?!\?>).)*\?>|<!DOCTYPE[^>]*>)*+"
+    closed_once = F.regexp_count(xml, F.lit(rf"</{root}\s*>")) <= 1
+    return closed_once & xml.rlike(rf"(?s)\A\x{{FEFF}}?{around}<{root}(?:\s[^>]*)?(?:/>|>.*</{root}\s*>){around}\z")
+
+
 def parse_docs(docs: DataFrame, kind: str, schema: str) -> DataFrame:
     """Documents of one kind with their parsed tree ``p`` and a ``well_formed`` flag."""
     parsed = docs.where(F.col("kind") == kind).withColumn("p", F.from_xml("xml", schema, XML_OPTIONS))
-    return parsed.withColumn("well_formed", F.col("p").isNotNull() & F.col("p._corrupt_record").isNull())
+    return parsed.withColumn("well_formed", F.col("p").isNotNull() & F.col("p._corrupt_record").isNull() & single_root(F.col("xml"), kind))
 
 
 def quarantined_docs(docs: DataFrame, kind: str, schema: str) -> DataFrame:
@@ -118,7 +125,7 @@ def reprice_documents(docs: DataFrame, factor: str = "1.1") -> DataFrame:
     cents, lang 'en' on the first titled book lacking one, and an 'Appendix' book appended."""
     parsed = parse_docs(docs, "bookstore", BOOKSTORE).where("well_formed")
     books = F.transform(
-        "p.book",
+        F.coalesce("p.book", F.array()),
         lambda b: b.withField(
             "price",
             F.when(
@@ -171,7 +178,10 @@ def export_books_xml(books: DataFrame, folder: str) -> DataFrame:
 
 
 def run_read_book_records(spark: SparkSession, folder: str) -> DataFrame:
-    return read_book_records(read_docs(spark, folder))
+    """Books of the well-formed documents; the others are stored in a new shared folder."""
+    docs = read_docs(spark, folder)
+    quarantined_docs(docs, "bookstore", BOOKSTORE).write.parquet(scratch_path(spark, "malformed-docs"))
+    return read_book_records(docs)
 
 
 def run_book_titles_by_path(spark: SparkSession, folder: str) -> DataFrame:

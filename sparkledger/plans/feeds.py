@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkledger.functions.nested import object_keys
 from sparkledger.schemas import API_PAGES
 from sparkledger.session import read_table
 
@@ -34,7 +35,7 @@ def attempts(pages: DataFrame) -> DataFrame:
 def good_pages(pages: DataFrame, feed: str) -> DataFrame:
     """Successful attempts of one feed whose body is a JSON object."""
     return attempts(pages).where(
-        (F.col("feed") == feed) & (F.col("http_status") == 200) & F.json_object_keys("body").isNotNull()
+        (F.col("feed") == feed) & (F.col("http_status") == 200) & object_keys(F.col("body")).isNotNull()
     )
 
 

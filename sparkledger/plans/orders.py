@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sparkledger.operators import stats
 from sparkledger.operators.reshape import stack_series
 from sparkledger.schemas import ORDER_LINES, ORDER_LINES_TEXT
-from sparkledger.session import read_table, scratch_path
+from sparkledger.session import materialize, read_table, scratch_path
 from sparkledger.sources import files
 
 ORDER_LINES_TABLE = "shop_order_lines"
@@ -29,17 +29,18 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
     body = lines.where(~F.coalesce(F.col("order_id") == "Order ID", F.lit(False)))
     body = body.where(F.col("order_id").isNotNull() | F.col("product").isNotNull())
     price_text = F.trim(F.col("price_each"))
-    digits = r"^[0-9]+$"
+    digits = r"\A[0-9]+\z"
     order_id = F.when(F.col("order_id").rlike(digits), F.col("order_id").try_cast("bigint"))
     quantity = F.when(F.col("quantity_ordered").rlike(digits), F.col("quantity_ordered").try_cast("int"))
-    price = F.when(price_text.rlike(r"^[0-9]+(\.[0-9]+)?$"), price_text.try_cast("decimal(10,2)"))
+    price = F.when(price_text.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), price_text.try_cast("decimal(10,2)"))
     ordered = F.try_to_timestamp(F.col("order_date"), F.lit("MM/dd/yy HH:mm"))
-    typed = body.withColumns({"_id": order_id, "_q": quantity, "_p": price, "_d": ordered})
+    typed = body.withColumns({"_id": order_id, "_q": quantity, "_p": price, "_d": ordered}).withColumn("_total", (F.col("_q") * F.col("_p")).try_cast("decimal(12,2)"))
     reason = (
         F.when(F.col("_id").isNull(), F.lit("bad order_id"))
         .when(F.col("_q").isNull(), F.lit("bad quantity_ordered"))
         .when(F.col("_p").isNull(), F.lit("bad price_each"))
         .when(F.col("_d").isNull(), F.lit("bad order_date"))
+        .when(F.col("_total").isNull(), F.lit("total_price out of range"))
     )
     return typed.withColumn("reason", reason)
 
@@ -48,10 +49,12 @@ def load_order_lines(lines: DataFrame, target: str | None = None, quarantine: st
     """Loaded lines with ``total_price`` = quantity x price (exact). When paths are given, the
     loaded lines are appended to ``target`` and the rejected ones written to ``quarantine``."""
     parsed = parse_order_lines(lines)
+    if target is not None or quarantine is not None:
+        parsed = materialize(parsed)
     loaded = parsed.where(F.col("reason").isNull()).select(
         F.col("_id").alias("order_id"), "product", F.col("_q").alias("quantity_ordered"),
         F.col("_p").alias("price_each"), F.col("_d").alias("order_date"), "purchase_address", "source_file",
-        (F.col("_q") * F.col("_p")).cast("decimal(12,2)").alias("total_price"),
+        F.col("_total").alias("total_price"),
     )
     if quarantine is not None:
         parsed.where(F.col("reason").isNotNull()).select(*TEXT_COLUMNS, "reason").write.mode("append").parquet(quarantine)

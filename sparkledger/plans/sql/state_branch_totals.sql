@@ -12,4 +12,4 @@ loaded AS (
     FROM card_branch_feed GROUP BY branch_code
 )
 SELECT b.branch_state, count(*) AS txn_count, CAST(sum(CAST(l.transaction_value AS DECIMAL(18,2))) AS DECIMAL(18,2)) AS total_value
-FROM loaded l JOIN b ON b.branch_code = l.branch_code GROUP BY b.branch_state
+FROM loaded l LEFT JOIN b ON b.branch_code = l.branch_code GROUP BY b.branch_state

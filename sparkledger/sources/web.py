@@ -19,7 +19,7 @@ PAGE_SCHEMA = "feed string, page bigint, http_status int, body string"
 
 
 def http_get(url: str, timeout: float = 30.0) -> tuple[int, str]:
-    """GET a URL and return (status, body text); an HTTP error status is returned, not raised."""
+    """GET a URL and return (status, body text). Errors are returned, not raised: 0 for a failed connection."""
     import urllib.error
     import urllib.request
 
@@ -28,6 +28,8 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int, str]:
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
+    except OSError as err:  # no connection, or none in time
+        return 0, str(err)
 
 
 def fetch_pages(

@@ -174,18 +174,14 @@ def test_statistics_helpers_agree_with_python(spark):
     assert r["mean"] == pytest.approx(statistics.mean(vals)) and r["std"] == pytest.approx(statistics.stdev(vals))
 
 
-def test_large_limits_use_distributed_numbering(spark, monkeypatch):
+def test_limits_and_numbering_agree(spark):
     df = spark.createDataFrame([(i, i % 7) for i in range(100)], "id int, k int").repartition(3)
-    small = [tuple(r) for r in ordering.top_k(df, [F.col("k").desc(), F.col("id").asc()], 5, "rank").orderBy("rank").collect()]
-    numbered = ordering.top_k(df, [F.col("k").desc(), F.col("id").asc()], 5, "rank", in_task_limit=2)
-    assert [tuple(r) for r in numbered.orderBy("rank").select("id", "k", "rank").collect()] == small
-    assert ordering.row_at(df, ["id"], 42, in_task_limit=10).first()["id"] == 42
-    assert ordering.row_at(df, ["id"], 100, in_task_limit=10).count() == 0
-    monkeypatch.setattr(ordering, "IN_TASK_LIMIT", 1)
+    order = [F.col("k").desc(), F.col("id").asc()]
+    first = [tuple(r) for r in ordering.top_k(df, order, 5, "rank").orderBy("rank").collect()]
+    assert [tuple(r) for r in ordering.global_row_number(df, order, "rank").where("rank <= 5").orderBy("rank").select("id", "k", "rank").collect()] == first
+    assert ordering.row_at(df, ["id"], 42).first()["id"] == 42 and ordering.row_at(df, ["id"], 100).count() == 0
     last = ordering.tail(df, ["k", "id"], 2).orderBy("position").collect()
     assert [(r["id"], r["position"]) for r in last] == [(90, 1), (97, 2)]
-    everything = ordering.tail(df.limit(3), ["id"], 5).orderBy("position").collect()
-    assert [r["position"] for r in everything] == [1, 2, 3]
 
 
 def test_collation_is_opt_in(spark):

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sparkledger.operators import maintain
@@ -201,15 +203,37 @@ def test_exported_csv_reads_back_as_the_tables(spark, small, scratch):
         assert report[name] == df.count()
 
 
-def test_streaming_totals_with_bounded_state_match_for_timely_rows(spark, scratch):
+@pytest.mark.parametrize("job", ["totals", "loans"])
+def test_stream_survives_a_failed_write(spark, scratch, monkeypatch, job):
+    from sparkledger.operators import maintain
+
+    feed = transactions(spark) if job == "totals" else loan_feed(spark)
+    expected = branch_totals.running_totals(feed) if job == "totals" else loans.latest_accepted(feed)
+    _write_chunks(feed, f"{scratch}/src", 3)
+    source, out, progress = f"{scratch}/src/*/*.parquet", f"{scratch}/out", f"{scratch}/ck"
+    stream = branch_totals.branch_daily_totals_stream if job == "totals" else loan_upsert.loan_upsert_stream
+    write, writes = maintain.write_table, []
+
+    def fail_once(df, path, spec, mode):
+        writes.append(mode)
+        if writes.count("append") == 2:
+            raise OSError("the second batch's write fails, made up for the test")
+        write(df, path, spec, mode)
+
+    monkeypatch.setattr(maintain, "write_table", fail_once)
+    with pytest.raises(Exception, match="write fails"):
+        stream(spark, source, out, progress, max_files_per_trigger=1)
+    monkeypatch.setattr(maintain, "write_table", write)
+    got = stream(spark, source, out, progress, max_files_per_trigger=1)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_every_version_of_a_rejected_row_is_quarantined(spark, scratch):
     feed = transactions(spark)
-    expected = branch_totals.running_totals(feed).collect()
-    src = f"{scratch}/src"
-    _write_chunks(feed, src, 2)
-    got = branch_totals.branch_daily_totals_stream(
-        spark, f"{src}/*/*.parquet", f"{scratch}/totals", f"{scratch}/ck", max_files_per_trigger=1, late_days=400
-    )
-    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected))
+    report = {r["table_name"]: r for r in cards.load_card_warehouse(spark, customers(spark), branches(spark), feed, scratch).collect()}
+    held = spark.read.parquet(f"{scratch}/_quarantine/transaction")
+    assert held.agg(F.sum("input_rows")).first()[0] == report["transaction"]["rows_quarantined"]
+    assert held.where("transaction_id = 2").count() == feed.where("transaction_id = 2").distinct().count() == 2
 
 
 def test_spend_type_map_keeps_customers_with_only_null_types(spark):
