@@ -87,11 +87,6 @@ def map_entries_by_value(m: Column, descending: bool = True) -> Column:
     return F.transform(F.array_sort(keyed), lambda s: s["k"])
 
 
-def json_fields(c: Column, schema: str) -> Column:
-    """Typed fields of JSON text by a declared schema (absent or mistyped fields are NULL)."""
-    return F.from_json(c, schema)
-
-
 def xpath_texts(c: Column, path: str) -> Column:
     """Texts selected by an XPath expression ending in ``text()``, in document order. The
     document must be well-formed; check that first."""

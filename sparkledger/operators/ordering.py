@@ -22,15 +22,6 @@ def _cols(order: OrderSpec) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _ascending_keys(order: OrderSpec) -> list[Column]:
-    return [c.asc() if isinstance(c, str) else c for c in _cols(order)]
-
-
-def sort_rows(df: DataFrame, order: OrderSpec) -> DataFrame:
-    """Sort by columns or expressions (``F.col(x).desc()`` for descending)."""
-    return df.orderBy(*_cols(order))
-
-
 def global_row_number(df: DataFrame, order: OrderSpec, name: str = "row_number") -> DataFrame:
     """Add the exact 1-based position of every row in ``order``.
 

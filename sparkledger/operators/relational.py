@@ -16,60 +16,12 @@ from pyspark.sql import functions as F
 ColumnOrName = str | Column
 
 
-def _c(c: ColumnOrName) -> Column:
-    return F.col(c) if isinstance(c, str) else c
-
-
-def select_columns(df: DataFrame, cols: Sequence[ColumnOrName] | Mapping[str, ColumnOrName]) -> DataFrame:
-    """Pick and order columns; a mapping gives output name -> column or expression."""
-    if isinstance(cols, Mapping):
-        return df.select(*[_c(v).alias(k) for k, v in cols.items()])
-    return df.select(*[_c(c) for c in cols])
-
-
-def rename_and_drop(df: DataFrame, renames: Mapping[str, str], drops: Sequence[str] = ()) -> DataFrame:
-    return df.withColumnsRenamed(dict(renames)).drop(*drops)
-
-
-def derive_columns(df: DataFrame, exprs: Mapping[str, ColumnOrName]) -> DataFrame:
-    """Add or replace columns in one projection (ratios should use ``F.try_divide``)."""
-    return df.withColumns({k: _c(v) if not isinstance(v, str) else F.expr(v) for k, v in exprs.items()})
-
-
-def filter_rows(df: DataFrame, condition: Column | str) -> DataFrame:
-    """Keep rows meeting a Column condition or SQL text; NULL counts as not met."""
-    return df.where(condition)
-
-
 def filter_in(df: DataFrame, col: str, values: Sequence[object], negate: bool = False) -> DataFrame:
     """Keep rows whose value is listed; negated, keep the others, NULL rows included."""
     member = F.col(col).isin(list(values))
     return df.where(~F.coalesce(member, F.lit(False)) if negate else member)
 
 
-def filter_contains(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Rows whose text contains a match of a case-sensitive regular expression."""
-    return df.where(F.col(col).rlike(pattern))
-
-
-def keyword_search(df: DataFrame, cols: Sequence[str], term: str) -> DataFrame:
-    """Rows where any listed column contains ``term``, ignoring case."""
-    t = F.lit(term.lower())
-    hit = F.lit(False)
-    for c in cols:
-        hit = hit | F.coalesce(F.lower(c).contains(t), F.lit(False))
-    return df.where(hit)
-
-
-def drop_nulls(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.na.drop(subset=list(cols))
-
-
-def fill_nulls(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill NULLs per column; a value of the wrong type leaves that column unchanged."""
-    return df.na.fill(dict(defaults))
-
-
 def lookup_by_key(df: DataFrame, key: str, values: Sequence[object], collation: str | None = None) -> DataFrame:
     """Rows with one of the given keys (pushed to the scan as an IN filter).
 
@@ -82,11 +34,6 @@ def lookup_by_key(df: DataFrame, key: str, values: Sequence[object], collation:
     return df.where(F.collate(F.col(key), collation).isin(*wanted))
 
 
-def lookup_ignore_case(df: DataFrame, col: str, value: str, order: Sequence[str]) -> DataFrame:
-    """The first row, by ``order``, whose text equals ``value`` after lower-casing."""
-    return df.where(F.lower(col) == F.lit(value.lower())).orderBy(*order).limit(1)
-
-
 def filter_date_parts(df: DataFrame, y: str, m: str, d: str, start: tuple[int, int, int], end: tuple[int, int, int]) -> DataFrame:
     """Rows whose (year, month, day) lies between two triples inclusive; impossible days such
     as 31 April are valid bounds. A plain year range is added so files can be skipped."""
@@ -96,28 +43,6 @@ def filter_date_parts(df: DataFrame, y: str, m: str, d: str, start: tuple[int, i
     return df.where(F.col(y).between(start[0], end[0]) & key.between(lo, hi))
 
 
-def filter_above_average(df: DataFrame, col: str) -> DataFrame:
-    """Rows strictly above the table's mean; the mean is a scalar subquery, not collected."""
-    mean = df.select(F.avg(col)).scalar()
-    return df.where(F.col(col) > mean)
-
-
-def pluck_non_empty(df: DataFrame, col: str) -> DataFrame:
-    """One field's values without NULLs or empty strings."""
-    return df.select(col).where(F.col(col).isNotNull() & (F.col(col) != ""))
-
-
-def run_sql(spark: SparkSession, sql: str, views: Mapping[str, DataFrame], args: Mapping[str, object] | None = None) -> DataFrame:
-    """Register DataFrames as temporary views and run SQL with bound (not spliced) parameters."""
-    for name, df in views.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(args or {}))
-
-
-def join_inner(fact: DataFrame, dim: DataFrame, on: Sequence[str]) -> DataFrame:
-    return fact.join(dim, list(on), "inner")
-
-
 def match_exists(
     probes: DataFrame, table: DataFrame, cols: Sequence[str], flag: str = "matched", collation: str | None = None
 ) -> DataFrame:
@@ -143,15 +68,6 @@ def match_exists(
     return joined.select(*[probes[c] for c in probes.columns], F.coalesce("_hit", F.lit(False)).alias(flag))
 
 
-def reindex(df: DataFrame, key: str, labels: DataFrame) -> DataFrame:
-    """One row per requested label (a one-column DataFrame); NULLs where the label is unknown."""
-    return labels.select(F.col(labels.columns[0]).alias(key)).join(df, key, "left")
-
-
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    return df.dropDuplicates()
-
-
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Sorted distinct values, NULL first."""
     return df.select(col).distinct().orderBy(F.col(col).asc_nulls_first())

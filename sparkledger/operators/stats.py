@@ -28,14 +28,6 @@ def sum_cents(c: str | Column) -> Column:
     return F.sum(cents(c)).cast("decimal(18,2)")
 
 
-def count_where(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
-    """One row: ``total_rows`` and, per name, the number of rows meeting the condition."""
-    return df.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in conditions.items()],
-    )
-
-
 def share_where(condition: Column, within: Column | None = None) -> Column:
     """Fraction of rows meeting ``condition`` among those meeting ``within``; NULL when none."""
     within = F.lit(True) if within is None else within
@@ -52,16 +44,6 @@ def rate_by_group(df: DataFrame, keys: Sequence[str], flag: str, count_name: str
     )
 
 
-def value_counts(df: DataFrame, col: str, count_name: str = "n") -> DataFrame:
-    """Frequency of each non-NULL value, largest first, ties by value."""
-    return (
-        df.where(F.col(col).isNotNull())
-        .groupBy(col)
-        .agg(F.count(F.lit(1)).alias(count_name))
-        .orderBy(F.col(count_name).desc(), F.col(col).asc())
-    )
-
-
 def cross_counts(df: DataFrame, row: str, hue: str, values: dict[str, object]) -> DataFrame:
     """Two-way counts: one row per non-NULL ``row`` value, one zero-filled column per hue value."""
     return (

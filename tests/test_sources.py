@@ -26,7 +26,7 @@ def test_csv_dialect_round_trip_keeps_every_value(spark, scratch):
     files.write_csv(df, scratch, sep=";", quote='"', header_names=[f"c{i}" for i in range(1, 9)])
     header = open([os.path.join(scratch, f) for f in os.listdir(scratch) if f.startswith("part-")][0]).readline()
     assert header.strip() == ";".join(f"c{i}" for i in range(1, 9))
-    back = files.read_csv_dialect(spark, [scratch], CALL_LIST.fieldNames(), sep=";")
+    back = files.read_csv_dialect(spark, [scratch], CALL_LIST.fieldNames(), sep=";", multiline=True)
     back = back.withColumn("customer_id", F.col("customer_id").cast("bigint"))
     assert sorted(map(tuple, back.collect())) == sorted(AWKWARD)
 
