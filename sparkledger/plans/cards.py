@@ -3,7 +3,7 @@ key, quarantine what cannot be loaded, and merge into keyed Parquet tables.
 
 The keyed derivations are single shuffles on the key with partial aggregation:
 
-- ``loaded_transactions``: per transaction_id the smallest and largest full row; equal means
+- ``loaded_transactions``: per transaction_id the smallest and largest row hashes; equal means
   every delivery agrees (copies collapse), different means a correction nothing can order,
   and the id is quarantined whole.
 - ``current_customers``: per ssn the row with the latest ``last_updated`` instant.
@@ -19,8 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.functions.text import format_phone, title_case
-from sparkledger.functions.text import row_hash
+from sparkledger.functions.text import format_phone, row_hash, title_case
 from sparkledger.operators import maintain
 from sparkledger.schemas import (
     BRANCH,

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sparkledger.functions import nested
+from sparkledger.functions import nested, text
 from sparkledger.schemas import CATALOG_DOCS
 from sparkledger.session import read_table, scratch_path
 from sparkledger.sources import files
@@ -222,3 +222,21 @@ def run_book_keyword_search(spark: SparkSession, folder: str, term: str = "mar")
 
 def run_book_title_regex(spark: SparkSession, folder: str) -> DataFrame:
     return title_regex(read_book_records(read_docs(spark, folder)))
+
+
+def title_edits_by_position(books: DataFrame) -> DataFrame:
+    """Titles with a first capital only, and their word lists with elements set, deleted, taken out,
+    appended and counted by position."""
+    words = F.col("words")
+    rows = books.where(F.col("title").isNotNull()).withColumn("words", F.split("title", " ", -1))
+    return rows.select(
+        "doc_id", "pos", text.capitalize_first("title").alias("capitalized"),
+        nested.set_at(words, 3, "splinter").alias("fourth_set"), nested.delete_at(words, 0).alias("first_deleted"),
+        nested.element(words, 1).alias("taken"), nested.delete_at(words, 1).alias("rest"),
+        F.concat(words, F.coalesce(F.split("author", " ", -1), F.array().cast("array<string>"))).alias("extended"),
+        nested.count_value(words, F.element_at(words, -1)).alias("last_word_count"),
+    )
+
+
+def run_title_edits_by_position(spark: SparkSession, folder: str) -> DataFrame:
+    return title_edits_by_position(read_book_records(read_docs(spark, folder)))

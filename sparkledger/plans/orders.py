@@ -64,12 +64,6 @@ def load_order_lines(lines: DataFrame, target: str | None = None, quarantine: st
     return loaded
 
 
-def load_order_files(spark: SparkSession, paths: list[str], target: str, quarantine: str) -> DataFrame:
-    """Read monthly CSV files as one all-text table, load the usable lines, append them."""
-    lines = files.read_csv(spark, paths, schema=ORDER_LINES_TEXT, header=True)
-    return load_order_lines(lines, target, quarantine)
-
-
 def run_load_order_files(spark: SparkSession, folder: str) -> DataFrame:
     root = scratch_path(spark, "orders")
     return load_order_lines(read_order_lines(spark, folder), f"{root}/orders", f"{root}/_quarantine/orders")
@@ -108,3 +102,23 @@ def order_lines_csv_round_trip(lines: DataFrame, folder: str) -> DataFrame:
 
 def run_order_lines_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return order_lines_csv_round_trip(read_order_lines(spark, folder), scratch_path(spark, "order-csv"))
+
+
+def products_bought_together(loaded: DataFrame) -> DataFrame:
+    """For pairs of products: the orders that hold both, and how far that exceeds chance (lift)."""
+    items = loaded.where(F.col("product").isNotNull()).select("order_id", "product").distinct()
+    per_product = items.groupBy("product").agg(F.count(F.lit(1)).alias("orders"))
+    all_orders = items.select(F.count_distinct("order_id")).scalar()
+    # An order holds few products, so its pairs are few; orders with one product have none.
+    baskets = items.groupBy("order_id").agg(F.array_sort(F.collect_list("product")).alias("items")).where(F.size("items") > 1)
+    firsts = baskets.select("items", F.posexplode("items").alias("at", "product_a"))
+    pairs = firsts.select("product_a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("product_b"))
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together"))
+    a, b = (per_product.select(F.col("product").alias(f"product_{x}"), F.col("orders").alias(f"orders_{x}")) for x in "ab")
+    lift = F.col("orders_together") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    joined = together.join(a, "product_a").join(b, "product_b")
+    return joined.select("product_a", "product_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+
+
+def run_products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return products_bought_together(load_order_lines(read_order_lines(spark, folder)))

@@ -125,3 +125,44 @@ def run_passenger_describe_quartiles(spark: SparkSession, folder: str) -> DataFr
 
 def run_export_passengers_json(spark: SparkSession, folder: str) -> DataFrame:
     return export_json_round_trip(read_passengers(spark, folder), scratch_path(spark, "passengers-json"))
+
+
+def survival_model(passengers: DataFrame) -> DataFrame:
+    """Survival chances of the held-out fifth (ids divisible by 5), learned from all other passengers.
+
+    Logistic regression on sex, class, port, title, deck, relatives, and age and fare with their medians
+    for unknown ones. Unseen text values count as a value of their own.
+    """
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    named = lambda c: F.when(c != "", c).otherwise("-")  # a value of its own for unknown and empty text
+    texts, numbers = ["sex", "port", "deck", "title", "class"], ["age", "fare", "sibsp", "parch"]
+    rows = passengers.select(
+        "passenger_id", "survived", *[F.coalesce(F.col(c).cast("double"), F.lit(float("nan"))).alias(c) for c in numbers],
+        named(F.col("sex")).alias("sex"), named(F.col("embarked")).alias("port"), named(F.substring("cabin", 1, 1)).alias("deck"),
+        named(F.col("pclass").cast("string")).alias("class"), named(F.regexp_extract("name", r",\s*([^.]+)\.", 1)).alias("title"),
+    )
+    held_out = F.col("passenger_id") % 5 == 0
+    learned = rows.where(~held_out & F.col("survived").isNotNull())
+    known = learned.agg(F.count_distinct("survived").alias("outcomes"), F.avg("survived").alias("share"), *[F.count_if(~F.isnan(c)).alias(c) for c in numbers]).first()
+    if known["outcomes"] < 2:  # nothing to tell apart: every chance is the share of the others
+        chance = F.lit(float(known["share"] if known["share"] is not None else 0.5))
+        return rows.where(held_out).select("passenger_id", "survived", chance.alias("survival_probability"), (chance >= 0.5).cast("int").alias("predicted"))
+    numbers = [c for c in numbers if known[c]]
+    stages = [
+        *([Imputer(inputCols=numbers, outputCols=[f"{c}_full" for c in numbers], strategy="median")] if numbers else []),
+        StringIndexer(inputCols=texts, outputCols=[f"{c}_at" for c in texts], handleInvalid="keep"),
+        OneHotEncoder(inputCols=[f"{c}_at" for c in texts], outputCols=[f"{c}_hot" for c in texts], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*(f"{c}_full" for c in numbers), *(f"{c}_hot" for c in texts)], outputCol="features"),
+        LogisticRegression(labelCol="survived", regParam=0.02),
+    ]
+    scored = Pipeline(stages=stages).fit(learned).transform(rows.where(held_out))
+    chance = vector_to_array("probability")[1]
+    return scored.select("passenger_id", "survived", chance.alias("survival_probability"), (chance >= 0.5).cast("int").alias("predicted"))
+
+
+def run_passenger_survival_model(spark: SparkSession, folder: str) -> DataFrame:
+    return survival_model(read_passengers(spark, folder))

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = [
-    "card_customer_feed", "card_branch_feed", "card_txn_feed", "loan_feed", "price_daily", "shop_order_lines",
+    "card_customer_feed", "card_branch_feed", "card_txn_feed", "card_txn_corrections", "loan_feed", "price_daily", "shop_order_lines",
     "passenger_manifest", "api_pages", "catalog_docs", "call_list", "documents", "pages", "conversations",
     "embeddings", "lineitem", "events",
 ]
