@@ -5,14 +5,16 @@ from __future__ import annotations
 import math
 import re
 import string
-from collections import defaultdict
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common import map_columns
+from sparkledger.llm.common import map_columns, mix, packed, pieces, sum_arrays
+from sparkledger.session import materialize
 
 
 class Rule(NamedTuple):
@@ -26,14 +28,19 @@ class Rule(NamedTuple):
 #: Words in a URL that mark unwanted sites; URLs with one are the examples of what to reject.
 UNWANTED_WORDS = "adult porn xxx casino bets betting poker pills viagra spam ads payday escort warez".split()
 
-#: Longest context of the models in characters, and URLs of each kind that they learn from at most.
+#: Longest context of the models in characters, and bits of the hashed places that count n-grams.
 ORDER = 5
-EXAMPLES = 5000
-LONGEST_EXAMPLE = 300
+TABLE_BITS = 21
+
+#: Weight of the shorter context's chances, in characters seen.
+SMOOTHING = 2.0
+
+#: One in this many URLs is held out to set the threshold; URLs of each kind that a model needs at least.
+HELD_OUT = 5
+LEAST_EXAMPLES = 20
 
 #: Share of the held-out accepted URLs that the threshold may reject.
 FALSE_REJECTIONS = 0.001
-LEAST_EXAMPLES = 20
 
 
 def host_of(url: Column) -> Column:
@@ -61,77 +68,90 @@ def normal(url: str) -> str:
     return re.sub("[0-9]", "0", re.split("[?#]", url.partition("://")[2] or url)[0].lower())
 
 
-class CharacterModel:
-    """Variable-order Markov model with Witten-Bell smoothing.
+class Grams(NamedTuple):
+    """All n-grams of some URLs, each URL with ORDER blanks before it and a line end after it."""
+
+    places: np.ndarray  # by length (0 to ORDER + 1) and last character, the hashed place of the n-gram
+    starts: np.ndarray  # first blank of each URL
+    lengths: np.ndarray  # characters of each URL, with its line end
+
 
-    Each context is as long as was seen before, up to ORDER characters, and is interpolated with all
-    shorter ones, down to equal chances for any character.
+def grams_of(urls: list[str]) -> Grams:
+    padded = [" " * ORDER + normal(url) + "\n" for url in urls]
+    sizes = np.array([len(p) for p in padded])
+    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    places = np.zeros((ORDER + 2, len(codes)), np.int32)
+    gram = np.zeros(len(codes), np.uint64)
+    for length in range(1, ORDER + 2):
+        gram = np.roll(gram, 1) * np.uint64(0x9E3779B97F4A7C15) + codes + np.uint64(1)
+        places[length] = mix(gram + np.uint64(length)) >> np.uint64(64 - TABLE_BITS)
+    return Grams(places, np.cumsum(sizes) - sizes, sizes - ORDER)
+
+
+class UrlModel(NamedTuple):
+    """Two variable-order Markov models over characters; high scores speak for rejection.
+
+    A character's chance after each context is interpolated with its chance after the next shorter one,
+    down to equal chances for any character. ``counts`` has a row for accepted and one for rejected URLs.
     """
 
-    def __init__(self, texts: list[str]):
-        self.seen: defaultdict[str, int] = defaultdict(int)  # context and character
-        self.total: defaultdict[str, int] = defaultdict(int)  # context
-        self.kinds: defaultdict[str, int] = defaultdict(int)  # different characters after a context
-        for text in texts:
-            padded = " " * ORDER + text + "\n"
-            for end in range(ORDER, len(padded)):
-                for start in range(end - ORDER, end + 1):
-                    gram, context = padded[start : end + 1], padded[start:end]
-                    self.kinds[context] += gram not in self.seen
-                    self.seen[gram] += 1
-                    self.total[context] += 1
-
-    def chance(self, gram: str) -> float:
-        """Chance of the last character of ``gram`` after the ones before it."""
-        chance = 1 / 256
-        for start in range(len(gram) - 1, -1, -1):
-            context = gram[start:-1]
-            total = self.total.get(context, 0)
-            if not total:
-                break
-            kinds = self.kinds[context]
-            chance = (self.seen.get(gram[start:], 0) + kinds * chance) / (total + kinds)
-        return chance
-
-
-class UrlModel:
-    """Two character models; high scores speak for rejection."""
-
-    def __init__(self, accepted: list[str], rejected: list[str]):
-        self.accepted, self.rejected = CharacterModel(accepted), CharacterModel(rejected)
-        self.threshold = math.inf
-        self.known: dict[str, float] = {}
-
-    def score(self, url: str) -> float:
-        """Difference of the log-likelihoods per character."""
-        padded = " " * ORDER + normal(url) + "\n"
-        if len(self.known) > 500_000:
-            self.known.clear()
-        total = 0.0
-        for end in range(ORDER, len(padded)):
-            gram = padded[end - ORDER : end + 1]
-            value = self.known.get(gram)
-            if value is None:
-                value = self.known[gram] = math.log(self.rejected.chance(gram) / self.accepted.chance(gram))
-            total += value
-        return total / (len(padded) - ORDER)
+    counts: np.ndarray
+    threshold: float
+
+    def scores(self, urls: list[str]) -> np.ndarray:
+        """Difference of the log-likelihoods per character of each URL."""
+        if not urls:
+            return np.zeros(0)
+        places, starts, lengths = grams_of(urls)
+        logs = []
+        for counts in self.counts:
+            chance = np.full(places.shape[1], 1 / 256)
+            for context, gram in zip(places, places[1:], strict=False):
+                chance = (counts[gram] + SMOOTHING * chance) / (np.roll(counts[context], 1) + SMOOTHING)
+            logs.append(np.log(chance))
+        ends = np.stack([starts + ORDER, starts + ORDER + lengths], 1).ravel()
+        # The blanks before a URL are the odd stretches; the last end lies behind the last character.
+        return np.add.reduceat(np.append(logs[1] - logs[0], 0.0), ends)[::2] / lengths
+
+
+def count_grams(urls: DataFrame) -> np.ndarray:
+    """Count the n-grams of all rows of ``url``, ``rejected``: one row of hashed places per kind."""
+    size = 1 << TABLE_BITS
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(2 * size, np.int64)
+        for batch in batches:
+            for piece in pieces(batch):
+                places, starts, lengths = grams_of(piece.column(0).to_pylist())
+                kind = np.repeat(np.array(piece.column(1).to_pylist(), np.int64), lengths + ORDER)
+                counted = np.ones(len(kind), bool)
+                counted[(starts[:, None] + np.arange(ORDER - 1)).ravel()] = False
+                for row in places:
+                    total += np.bincount((kind * size + row)[counted], minlength=2 * size)
+        if total.any():
+            yield pa.RecordBatch.from_pydict({"part": [packed(total)]})
+
+    return sum_arrays(urls.select("url", "rejected").mapInArrow(add_up, "part binary"), 2 * size).reshape(2, size)
 
 
 def train(urls: DataFrame, rejected: Column) -> UrlModel | None:
-    """Fit both models on URLs of at most ``LONGEST_EXAMPLE`` characters, at most ``EXAMPLES`` of each kind.
+    """Count the n-grams of all distinct URLs, accepted and rejected, but for one in ``HELD_OUT``.
 
-    A fifth of the examples is held out to set the threshold: the lowest score that rejects no more than
-    ``FALSE_REJECTIONS`` of the accepted ones, and lies above zero. None with too few examples.
+    The held-out accepted URLs set the threshold: the lowest score that rejects no more than
+    ``FALSE_REJECTIONS`` of them, and lies above zero. None with fewer than ``LEAST_EXAMPLES`` of a kind.
     """
-    known = urls.where(F.length("url").between(1, LONGEST_EXAMPLE)).select("url", rejected.alias("rejected")).distinct()
-    first = lambda kind: [r["url"] for r in known.where(kind).orderBy(F.xxhash64("url"), "url").limit(EXAMPLES).collect()]
-    accepted, refused = first("not rejected"), first("rejected")
-    if min(len(accepted), len(refused)) < LEAST_EXAMPLES:
+    known = urls.where("url <> ''").select("url", rejected.alias("rejected")).distinct()
+    known = materialize(known.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0))
+    kinds = known.agg(F.count_if(F.col("rejected")), F.count_if(~F.col("rejected"))).first()
+    if min(kinds) < LEAST_EXAMPLES:
         return None
-    held_out = accepted[::5]
-    model = UrlModel([normal(u) for i, u in enumerate(accepted) if i % 5], [normal(u) for i, u in enumerate(refused) if i % 5])
-    model.threshold = max(0.0, float(np.quantile([model.score(u) for u in held_out], 1 - FALSE_REJECTIONS)))
-    return model
+    model = UrlModel(count_grams(known.where("not held_out")), math.inf)
+    shared = urls.sparkSession.sparkContext.broadcast(model)
+    scored = map_columns(
+        known.where("held_out and not rejected").select("url"), "score double", lambda: lambda texts: {"score": shared.value.scores(texts)}
+    )
+    limit = scored.agg(F.percentile_approx("score", 1 - FALSE_REJECTIONS, 100_000)).first()[0]
+    return model._replace(threshold=math.inf if limit is None else max(0.0, limit))
 
 
 def has_unwanted_word(url: Column) -> Column:
@@ -150,9 +170,17 @@ def filter_urls(pages: DataFrame, rules: list[Rule], model: UrlModel | None) ->
     known = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     known = known.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select("page_id", "url", "host", "path", "found.*")
 
+    shared = pages.sparkSession.sparkContext.broadcast(model)
+
     def start():
+        model = shared.value
+
         def work(ids: list, urls: list, hosts: list, paths: list, fitting: list, verdicts: list) -> dict:
-            scores = [model.score(u) if model and u and not v else None for u, v in zip(urls, verdicts, strict=True)]
+            scores: list[float | None] = [None] * len(urls)
+            if model:
+                unruled = [i for i, (u, v) in enumerate(zip(urls, verdicts, strict=True)) if u and not v]
+                for i, score in zip(unruled, model.scores([urls[i] for i in unruled]).tolist(), strict=True):
+                    scores[i] = score
             judged = [v or ("block" if s is not None and s > model.threshold else "allow") for v, s in zip(verdicts, scores, strict=True)]
             return {"page_id": ids, "host": hosts, "path": paths, "rule": fitting, "verdict": judged, "score": scores}
 
