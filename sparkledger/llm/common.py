@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Texts of one Arrow batch are worked on in pieces of about this many bytes.
-PIECE_BYTES = 8_000_000
+PIECE_BYTES = 2_000_000
 
 #: Split pattern that belongs to the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -29,10 +29,14 @@ Columns = dict[str, "list | np.ndarray"]
 
 
 def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of ``batch`` small enough to turn into Python objects at once."""
+    """Slices of ``batch`` small enough to turn into Python objects at once.
+
+    Then gives unused memory back, as Python workers outlive their tasks.
+    """
     step = max(1, batch.num_rows * PIECE_BYTES // max(1, batch.nbytes))
     for start in range(0, batch.num_rows, step):
         yield batch.slice(start, step)
+    pa.default_memory_pool().release_unused()
 
 
 def map_columns(df: DataFrame, schema: str, start: Callable[[], Callable[..., Columns]]) -> DataFrame:

@@ -54,7 +54,7 @@ def describe_sets(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             for piece in pieces(batch):
                 sets = [shingle_set(t or "", size) for t in piece.column(1).to_pylist()]
-                load += np.bincount((np.concatenate(sets) >> np.uint64(64 - LOAD_BITS)).astype(np.int64), minlength=len(load))
+                np.add.at(load, (np.concatenate(sets) >> np.uint64(64 - LOAD_BITS)).astype(np.int64), 1)
                 ids = piece.column(0)
                 names = np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64)
                 nothing = pa.nulls(len(sets), pa.binary())
