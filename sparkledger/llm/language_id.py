@@ -88,17 +88,22 @@ def fit(texts: list[str], langs: list[str]) -> LanguageModel:
 def train(docs: DataFrame, labelled: Column) -> LanguageModel | None:
     """Fit on at most ``TEXTS_PER_LANGUAGE`` texts of each language among the rows where ``labelled`` holds.
 
-    Takes the ``MOST_LANGUAGES`` most frequent languages. None if no row has a language and text.
+    Takes the ``MOST_LANGUAGES`` most frequent languages, and of each the distinct texts with the smallest
+    hashes. None if no row has a language and text.
     """
     known = docs.where(labelled & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    common = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MOST_LANGUAGES).select("lang")
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
+    common = sizes.orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES).select("lang", "texts")
     ranked = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
-    # The window keeps only the first rows of each language in every task before it shuffles.
+    # Only hashes small enough to be among the first are ranked, so a common language fits in one task.
+    small = F.col("place") / 2.0**64 + 0.5 <= 4.0 * TEXTS_PER_LANGUAGE / F.col("texts")
     sample = (
         known.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("place"))
+        .join(F.broadcast(common), "lang")
+        .where(small)
+        .dropDuplicates(["lang", "place"])
         .withColumn("rank", ranked)
         .where(F.col("rank") <= TEXTS_PER_LANGUAGE)
-        .join(F.broadcast(common), "lang", "left_semi")
         .orderBy("lang", "rank")
         .collect()
     )

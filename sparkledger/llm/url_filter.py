@@ -145,7 +145,7 @@ def train(urls: DataFrame, rejected: Column) -> UrlModel | None:
     kinds = known.agg(F.count_if(F.col("rejected")), F.count_if(~F.col("rejected"))).first()
     if min(kinds) < LEAST_EXAMPLES:
         return None
-    model = UrlModel(count_grams(known.where("not held_out")), math.inf)
+    model = UrlModel(count_grams(known.where("not held_out")).astype(np.float32), math.inf)
     shared = urls.sparkSession.sparkContext.broadcast(model)
     scored = map_columns(
         known.where("held_out and not rejected").select("url"), "score double", lambda: lambda texts: {"score": shared.value.scores(texts)}
