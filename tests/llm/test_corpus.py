@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.llm import decontamination, fertility, jaccard_join, language_id, packing, queries, sharding
+from sparkledger.llm.common import rank_encoding, token_ids
 from sparkledger.llm.components import connected_components
 from sparkledger.session import read_table
 
@@ -42,6 +43,28 @@ def test_fertility_rejects_more_bad_than_good_texts(spark, medium):
     assert kept[1] > 0.97 and kept[0] < 0.8
 
 
+def test_fertility_does_not_depend_on_the_language_label(spark, medium):
+    docs, labels = read_table(spark, medium, "documents"), read_table(spark, medium, "labels")
+    bands = fertility.fit_bands(docs, labels)
+    found = [
+        fertility.judge_quality(docs.withColumn("lang", F.lit(lang)), bands).select("doc_id", *fertility.Fertility._fields)
+        for lang in (next(iter(bands)), "unknown")
+    ]
+    assert sorted(found[0].collect()) == sorted(found[1].collect())
+
+
+def test_fertility_equals_cutting_whole_texts(texts):
+    paths = fertility.paths_of(fertility.VOCABULARIES, None)
+    for text in [*texts.values(), "x", "it's  a\n\n b ", "東京都は日本の首都です。" * 20, "a" + " " * 25_000 + "b"]:
+        for path, found in zip(paths, fertility.piece_tokens(tuple(paths)).measure(text), strict=True):
+            encoding = rank_encoding(path)
+            ids = token_ids(encoding, text).tolist()
+            counts = np.array(list(Counter(ids).values()))
+            whole = {i for i in set(ids) if "\ufffd" not in encoding.decode([i])}
+            entropy = -(counts / len(ids) * np.log2(counts / len(ids))).sum() / np.log2(len(ids)) if len(ids) > 1 else 1.0
+            assert found == pytest.approx((len(text) / len(ids), sum(i not in whole for i in ids) / len(ids), entropy))
+
+
 def test_language_of_held_out_texts(spark, medium):
     found = queries.run_language_id(spark, medium).where("held_out").join(read_table(spark, medium, "documents"), "doc_id")
     assert found.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98
