@@ -8,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from sparkledger.llm.common import map_columns, map_texts
+from sparkledger.llm.domains import TOP_LEVEL_DOMAINS
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -116,15 +117,35 @@ SPELLED_DIGITS = {
     for digit, word in enumerate(words.split())
 }
 
-#: Domain endings that let a plain "name at site dot ending" count as an address.
-ENDINGS = "com|org|net|edu|gov|info|biz|io|co|eu|uk|us|de|fr|es|at|ch|it|nl"
+#: Words before "at" in ordinary prose, as in "available at example.com". They name no mailbox.
+BEFORE_AT = frozenset(
+    """
+    i me you he him she her it we us they them this that these those one ones all both each everyone someone anyone
+    here there now then today tonight tomorrow yesterday again also always even ever first just later maybe more most
+    much never not off often on once only out over soon still too up down back in is am are was were be been being
+    and or but as if than so aim aimed aiming arrive arrived arriving available bought buy buying call check click
+    comes crash directly download downloaded downloads error event exclusively find free found go going hosted
+    information join joined laugh laughed launched learn learned line listed live lived lives living located login look
+    looked looking looks meet meeting met online open order ordered page pages people play played playing point pointed
+    pointing post posted posts price prices product products published read reading register registered sale see seen
+    shop shopping shout shouted site sign sit smile smiled sold speak speaking spoke stare stared start started starting
+    stay stayed staying stop stopped store study studied studying visit visited visiting wait waited waiting watch
+    watched watching website work worked working works written wrote
+    """.split()
+)
+
+#: Words after "at" that begin no site's name, and endings that are common words too.
+AFTER_AT = frozenset("the a an this that these those each every any some his her its my our your their www".split())
+WORD_ENDINGS = frozenset("am as be by do in is me my no so to how new now one you".split())
 
 LOOKALIKE = re.compile("[" + "".join(map(re.escape, HOMOGLYPHS)) + "]")
 WORD_DIGIT = "(?:" + "|".join(sorted(SPELLED_DIGITS, key=len, reverse=True)) + ")"
 SPELLED_RUN = re.compile(rf"(?i)\b(?:plus[ -])?{WORD_DIGIT}(?:(?:[ -]|, | dot | punkt | point | punto ){WORD_DIGIT}\b){{3,}}")
 SPELLED_PART = re.compile(r"(?i)[a-zäöüßéè]+|[ ,-]+")
 BRACKETED = re.compile(r"(?i) ?(?:\[ ?(at|@|dot|\.) ?\]|\( ?(at|@|dot|\.) ?\)|\{ ?(at|@|dot|\.) ?\}|< ?(at|dot) ?>) ?")
-SAID_ADDRESS = re.compile(rf"(?i)(?<=[a-z0-9]) at (?=[a-z0-9-]+(?: dot [a-z0-9-]+){{0,3}} dot (?:{ENDINGS})\b)")
+SAID_SITE = re.compile(r" (?i:at) (?=([A-Za-z0-9-]+(?:(?: (?i:dot) |\.| ?[\[({<] ?(?:(?i:dot)|\.) ?[\])}>] ?)[A-Za-z0-9-]+)+))")
+NOT_LABEL = re.compile(r"(?i) dot |[^a-z0-9-]+(?:dot[^a-z0-9-]+)?")
+LAST_WORD = re.compile(r"[A-Za-z0-9._%+-]*$")
 SAID_DOT = re.compile(r"(?i)(?<=[a-z0-9]) dot (?=[a-z0-9])")
 
 Edit = tuple[int, int, str]
@@ -146,14 +167,29 @@ def spelled_edits(text: str) -> list[Edit]:
     return edits
 
 
+def says_address(text: str, site: re.Match) -> bool:
+    """Whether " at " stands between a mailbox and a site with a registered ending, and not in ordinary prose."""
+    name = LAST_WORD.search(text, max(0, site.start() - 64), site.start())[0].lower()
+    labels = NOT_LABEL.split(site[1])
+    if not name or not name[-1].isalnum() or labels[0].lower() in AFTER_AT:
+        return False
+    known = [x for x in labels[1:] if x.lower() in TOP_LEVEL_DOMAINS]
+    if not known:
+        return False
+    written = "." in site[1] and " " not in site[1]
+    if written and (known[-1] != labels[-1] or not (known[-1].islower() or site[1].isupper()) or text[site.end(1) : site.end(1) + 1] == "/"):
+        return False  # a file, two sentences without a blank between, or a page
+    ordinary = name in BEFORE_AT or name.isdigit()
+    return not (ordinary and (written or len(known[-1]) > 4 or known[-1].lower() in WORD_ENDINGS))
+
+
 def sign_edits(text: str) -> list[Edit]:
-    """Write ``(at)``, ``[dot]`` and "name at site dot com" with their signs."""
+    """Write ``(at)``, ``[dot]``, "name at site dot com" and "name at site.com" with their signs."""
     edits = []
     for m in BRACKETED.finditer(text):
         edits.append((*m.span(), "@" if (m[1] or m[2] or m[3] or m[4]).lower() in ("at", "@") else "."))
-    if SAID_DOT.search(text):
-        edits += [(*m.span(), "@") for m in SAID_ADDRESS.finditer(text)]
-        edits += [(*m.span(), ".") for m in SAID_DOT.finditer(text)]
+    edits += [(*m.span(), "@") for m in SAID_SITE.finditer(text) if says_address(text, m)]
+    edits += [(*m.span(), ".") for m in SAID_DOT.finditer(text)]
     return sorted(edits)
 
 
