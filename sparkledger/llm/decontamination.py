@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -35,6 +36,11 @@ LEAST_COMMON = 0.6
 LEAST_TELLING = 0.5
 LEAST_WORDS = 8
 
+#: Words by which exact copies are looked up, at most. Items of fewer than LEAST_EXACT words are no
+#: sentences, so only a text that has no other words is a copy of them.
+OPENING = 8
+LEAST_EXACT = 3
+
 EDGES = b""".,;:!?"'()[]{}<>|*#$%&-_/\\="""
 
 
@@ -60,18 +66,52 @@ def passages_of(item_id: int, text: str, answer: str | None) -> Iterator[Item]:
     starts = [0] if len(words) <= PASSAGE + STEP else [*range(0, len(words) - PASSAGE, STEP), len(words) - PASSAGE]
     for start in starts:
         part = words[start : start + PASSAGE + STEP] if len(starts) == 1 else words[start : start + PASSAGE]
-        if len(part) >= LEAST_WORDS:
+        if part:
             yield Item(item_id, part, answers)
 
 
+def runs_of(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every ``size`` words in a row."""
+    count = max(0, len(hashes) - size + 1)
+    runs = np.zeros(count, np.uint64)
+    for shift in range(size):
+        runs = runs * np.uint64(0x9E3779B97F4A7C15) + hashes[shift : shift + count].astype(np.uint64)
+    return runs
+
+
+class Openings(NamedTuple):
+    """Items that open with the same number of words, up to OPENING, by the hash of these words."""
+
+    size: int
+    hashes: np.ndarray
+    items: dict[int, list[Item]]
+
+    def copies(self, words: list[bytes], hashes: np.ndarray) -> Iterator[Item]:
+        """Items that stand word for word in a text."""
+        runs = runs_of(hashes, self.size)
+        at = np.minimum(np.searchsorted(self.hashes, runs), len(self.hashes) - 1)
+        for start in np.flatnonzero(self.hashes[at] == runs).tolist():
+            for item in self.items[int(runs[start])]:
+                size = len(item.words)
+                if words[start : start + size] == item.words and (size >= LEAST_EXACT or size == len(words)):
+                    yield item
+
+
+def openings_of(items: list[Item]) -> list[Openings]:
+    found: dict[int, dict[int, list[Item]]] = {}
+    for item in items:
+        size = min(OPENING, len(item.words))
+        found.setdefault(size, {}).setdefault(int(runs_of(hashes_of(item.words[:size]), size)[0]), []).append(item)
+    return [Openings(size, np.array(sorted(each), np.uint64), each) for size, each in found.items()]
+
+
 class Terms(NamedTuple):
     """The words of a set of items, as sorted hashes. Other words can't add to a match."""
 
     hashes: np.ndarray
 
-    def columns(self, words: list[bytes]) -> np.ndarray:
-        """Column of each word, or the number of columns for words that no item has."""
-        hashes = hashes_of(words)
+    def columns(self, hashes: np.ndarray) -> np.ndarray:
+        """Column of each word's hash, or the number of columns for words that no item has."""
         at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         return np.where(self.hashes[at] == hashes, at, len(self.hashes))
 
@@ -92,7 +132,7 @@ def sketch_passages(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarr
             for piece in pieces(batch):
                 found, count = [], 0
                 for text in piece.column(0).to_pylist():
-                    columns = terms.columns(words_of(text or ""))
+                    columns = terms.columns(hashes_of(words_of(text or "")))
                     found.append((np.arange(len(columns)) // PASSAGE + count) * (width + 1) + columns)
                     count += -(-len(columns) // PASSAGE)
                 passage, column = np.divmod(np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64), width + 1)
@@ -116,6 +156,7 @@ class Space(NamedTuple):
     items: list[Item]
     places: np.ndarray
     telling: list[frozenset[bytes]]
+    by_length: tuple[np.ndarray, np.ndarray]  # numbers of the items of up to STEP words, and of the others
 
     def candidates(self, columns: np.ndarray) -> Iterator[tuple[int, int]]:
         """Pairs of an item and the word where a similar passage of a document begins.
@@ -124,15 +165,18 @@ class Space(NamedTuple):
         """
         for begin in range(0, max(1, len(columns) - STEP), STRETCH):
             part = columns[begin : begin + STRETCH + STEP]
-            starts = np.arange(0, len(part), STEP)
+            starts = np.arange(0, len(part), STEP // 2)
             sums = np.add.reduceat(self.vectors[part], starts)
-            known = np.add.reduceat(part < len(self.terms.hashes), starts)
-            sums[:-1] += sums[1:]
-            known[:-1] += known[1:]
-            rows = np.flatnonzero(known >= LEAST_WORDS // 2)
-            near = unit(sums[rows]) @ self.places.T >= LEAST_COSINE
-            for row, item in zip(*np.nonzero(near), strict=True):
-                yield int(item), begin + int(rows[row]) * STEP
+            known = np.add.reduceat(part < len(self.terms.hashes), starts, dtype=np.int64)
+            step = STEP // 2
+            for numbers in self.by_length:  # items of up to STEP words in windows of STEP words, others of PASSAGE words
+                sums, known = (np.concatenate((x[:-1] + x[1:], x[-1:])) for x in (sums, known))
+                if len(numbers):
+                    rows = np.flatnonzero(known >= LEAST_WORDS // 2)
+                    near = unit(sums[rows]) @ self.places[numbers].T >= LEAST_COSINE
+                    for row, item in zip(*np.nonzero(near), strict=True):
+                        yield int(numbers[item]), begin + int(rows[row]) * step
+                sums, known, step = sums[::2], known[::2], 2 * step
 
 
 STRETCH = 100_000 // STEP * STEP
@@ -153,7 +197,7 @@ def build_space(docs: DataFrame, items: list[Item]) -> Space:
     weights = (np.log((1.0 + passages) / (1.0 + holding)) + 0.02) ** RARITY
     own = np.zeros((len(items), len(terms.hashes)))
     for row, item in zip(own, items, strict=True):
-        np.add.at(row, terms.columns(item.words), 1.0)
+        np.add.at(row, terms.columns(hashes_of(item.words)), 1.0)
     sketch, own = sketch * weights, own * weights
     energy = np.linalg.norm(sketch)
     both = np.vstack([sketch * (np.linalg.norm(own) / energy if energy else 0.0), own])
@@ -161,8 +205,10 @@ def build_space(docs: DataFrame, items: list[Item]) -> Space:
     kept = min(DIMENSIONS, int((values > 1e-6 * values[0]).sum()))
     vectors = np.zeros((len(terms.hashes) + 1, kept), np.float32)  # the last row is for all other words
     vectors[:-1] = (axes[:kept] / np.sqrt(values[:kept, None])).T * weights[:, None]
-    places = np.stack([vectors[terms.columns(item.words)].sum(axis=0) for item in items])
-    return Space(terms, vectors, items, unit(places), [telling_words(item, terms, weights) for item in items])
+    places = np.stack([vectors[terms.columns(hashes_of(item.words))].sum(axis=0) for item in items])
+    short = np.array([len(item.words) <= STEP for item in items])
+    telling = [telling_words(item, terms, weights) for item in items]
+    return Space(terms, vectors, items, unit(places), telling, (np.flatnonzero(short), np.flatnonzero(~short)))
 
 
 def common_words(a: list[bytes], b: list[bytes]) -> int:
@@ -183,7 +229,7 @@ def telling_words(item: Item, terms: Terms, weights: np.ndarray) -> frozenset[by
     if item.answer:
         return frozenset(item.answer)
     distinct = sorted(set(item.words))
-    order = np.argsort(-weights[terms.columns(distinct)], kind="stable")
+    order = np.argsort(-weights[terms.columns(hashes_of(distinct))], kind="stable")
     return frozenset(distinct[i] for i in order[: (len(distinct) + 1) // 2])
 
 
@@ -198,20 +244,23 @@ def confirm(item: Item, telling: frozenset[bytes], words: list[bytes]) -> float
     return common / len(item.words) if common >= max(LEAST_WORDS, LEAST_COMMON * len(item.words)) else None
 
 
-def search(docs: DataFrame, space: Space) -> DataFrame:
-    """Confirmed items of every whole text: doc_id, item_id and the share of common words."""
-    shared = docs.sparkSession.sparkContext.broadcast(space)
+def search(docs: DataFrame, items: list[Item]) -> DataFrame:
+    """Copied and confirmed items of every whole text: doc_id, item_id and the share of common words."""
+    long = [item for item in items if len(item.words) >= LEAST_WORDS]
+    shared = docs.sparkSession.sparkContext.broadcast((openings_of(items), build_space(docs, long) if long else None))
 
     def start():
-        own = shared.value
+        openings, own = shared.value
 
         def work(ids: list, texts: list) -> dict:
             best: dict[tuple[int, int], float] = {}
             for row, text in enumerate(texts):
                 words = words_of(text or "")
-                if len(words) < LEAST_WORDS:
+                hashes = hashes_of(words)
+                best.update({(row, item.item_id): 1.0 for each in openings for item in each.copies(words, hashes)})
+                if len(words) < LEAST_WORDS or not own:
                     continue
-                for number, begin in own.candidates(own.terms.columns(words)):
+                for number, begin in own.candidates(own.terms.columns(hashes)):
                     item = own.items[number]
                     near = words[max(0, begin - len(item.words)) : begin + PASSAGE + len(item.words)]
                     share = confirm(item, own.telling[number], near) if best.get((row, item.item_id), 0) < 1 else None
@@ -230,7 +279,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has item_id, text and perhaps answer. Returns doc_id, item_id and common, the largest
     share of the item's words (or of a passage of a long item) that the document has in the same order.
-    Items under ``LEAST_WORDS`` words identify no text and are never found. Rows with a NULL text hold
+    A copy word for word counts by itself; a paraphrase needs the answer, if there is one, and ``LEAST_WORDS``
+    words in common. An item of one or two words is found only where it is the whole text. Rows with a NULL text hold
     nothing; repeated rows and repeated items count once; without documents or items there are no rows;
     other columns are ignored.
     """
@@ -239,8 +289,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.sparkSession.createDataFrame([], f"doc_id {id_type}, item_id bigint, common double")
     rows = items.distinct().orderBy("item_id", "text").toLocalIterator()
-    while block := [item for row, _ in zip(rows, range(ITEMS_AT_ONCE), strict=False) for item in passages_of(*row)]:
-        found = found.unionByName(search(docs, build_space(docs, block)))
+    while block := list(itertools.islice(rows, ITEMS_AT_ONCE)):
+        if items := [item for row in block for item in passages_of(*row)]:
+            found = found.unionByName(search(docs, items))
     return materialize(found.groupBy("doc_id", "item_id").agg(F.max("common").alias("common")))
 
 

@@ -196,11 +196,40 @@ def test_leaks_word_for_word_and_paraphrased(spark):
     assert got <= leaks and {(i, i) for i in items} <= got and len(got) >= 0.9 * len(leaks)
 
 
-def test_answer_must_be_there(spark):
-    item = "which river flows through the old town of the northern valley before it reaches the sea"
-    benchmark = spark.createDataFrame([(1, item, "Vardal")], "item_id bigint, text string, answer string")
-    docs = spark.createDataFrame([(1, f"{item} it is the Vardal of course"), (2, f"{item} nobody knows")], "doc_id bigint, text string")
-    assert [r["doc_id"] for r in decontamination.find_leaks(docs, benchmark).collect()] == [1]
+def test_paraphrase_needs_the_answer_and_a_copy_does_not(spark):
+    text = "which river flows through the old town of the northern valley before it reaches the sea"
+    benchmark = spark.createDataFrame([(1, text, "Vardal")], "item_id bigint, text string, answer string")
+    docs = spark.createDataFrame([(1, f"{text} it is the Vardal of course"), (2, f"{text} nobody knows")], "doc_id bigint, text string")
+    assert sorted(r["doc_id"] for r in decontamination.find_leaks(docs, benchmark).collect()) == [1, 2]
+    [item] = decontamination.passages_of(1, text, "Vardal")
+    other = text.replace("old", "small").replace("reaches", "meets")
+    confirm = lambda found: decontamination.confirm(item, frozenset(item.answer), decontamination.words_of(found))
+    assert confirm(f"{other} nobody knows") is None and confirm(f"{other} it is the Vardal") > 0.8
+
+
+def test_short_items_are_found_word_for_word(spark):
+    # Made-up questions; the texts around them are random words.
+    rng = random.Random(3)
+    words = [a + b for a in ("ba", "de", "gi", "ko", "lu", "ma") for b in ("ren", "tis", "mol", "zan", "pul", "dor")]
+    prose = lambda: " ".join(rng.choices(words, k=80))
+    items = ["Who wrote Hamlet?", "What is the capital of France?", "Hamlet", "How many moons does the planet Mars have today?"]
+    docs = [(i, f"{prose()} {item} {prose()}") for i, item in enumerate(items)] + [(4, "Hamlet."), (5, "who wrote the play Hamlet")]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()}
+    assert got == {(0, 0), (1, 1), (3, 3), (4, 2)}
+
+
+def test_short_paraphrases_are_found_among_the_items_words(spark):
+    # Made-up words; all of them occur in items, so the words around a paraphrase count too.
+    rng = random.Random(9)
+    words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("la", "ren", "mo", "tis")]
+    prose = lambda n: rng.choices(words, k=n)
+    items = {i: prose(10) for i in range(60)}
+    docs = [(1000 + i, " ".join(prose(300))) for i in range(100)]
+    docs += [(i, " ".join(prose(rng.randint(40, 60)) + item[:5] + ["other"] + item[6:] + prose(70))) for i, item in items.items()]
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id bigint, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()}
+    assert got <= {(i, i) for i in items} and len(got) >= 0.7 * len(items)
 
 
 def test_longest_common_subsequence():
