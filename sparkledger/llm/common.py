@@ -25,6 +25,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Ten thousand white-space characters; what splits there stays one token run on either side.
 LONG_BLANKS = re.compile(r"(\s{10000})")
 
+#: ASCII white space.
+BLANKS = " \t\n\x0b\f\r"
+
 Columns = dict[str, "list | np.ndarray"]
 
 
@@ -94,6 +97,26 @@ def join_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(F.broadcast(ids) if few else ids, "doc_id", how).select(docs.columns)
 
 
+#: A group counts as hot from this share of all rows on, so there are at most 1000 hot groups.
+HOT_SHARE = 0.001
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Left-join what is known of each group to its rows; NULL keys match each other.
+
+    ``groups`` has one row per ``key``, with its number of rows in ``size``. The few hot groups are
+    broadcast and their rows stay where they are; all others are joined by a shuffle, in which no key
+    holds more than a thousandth of the rows. Both tables are read twice, so pass stored ones.
+    """
+    groups = groups.withColumnRenamed(key, "_group")
+    same = F.col(key).eqNullSafe(F.col("_group"))
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    is_hot = F.col(size) >= total * HOT_SHARE
+    hot = F.broadcast(groups.where(is_hot))
+    others = rows.join(hot, same, "left_anti").join(groups.where(~is_hot), same, "left")
+    return rows.join(hot, same).unionByName(others).drop("_group")
+
+
 def packed(counts: np.ndarray) -> bytes:
     """An array of whole numbers as compressed bytes; one with many zeros takes little space."""
     return zlib.compress(counts.astype(np.int64).tobytes(), 1)

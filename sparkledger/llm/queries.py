@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.llm import (
     decontamination,
+    exact_copies,
     fertility,
     jaccard_join,
     language_id,
@@ -16,6 +17,7 @@ from sparkledger.llm import (
     secret_scan,
     sharding,
     url_filter,
+    vector_codes,
 )
 from sparkledger.session import read_table
 
@@ -123,3 +125,13 @@ def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
 def run_ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of all documents linked by 85 % common four-word shingles."""
     return jaccard_join.link_documents(read_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def run_vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of four bytes for all vectors."""
+    return vector_codes.encode_vectors(read_table(spark, folder, "embeddings"))
+
+
+def run_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of all documents whose texts are equal but for white space."""
+    return exact_copies.group_copies(read_table(spark, folder, "documents"))
