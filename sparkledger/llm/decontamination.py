@@ -9,11 +9,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.common import join_ids, map_columns, mix, packed, pieces, sum_arrays
-from sparkledger.session import materialize
+from sparkledger.session import materialize, scratch_path
 
 #: Words of a passage, and the step from one passage to the next.
 PASSAGE = 32
@@ -30,12 +31,16 @@ DIMENSIONS = 64
 RARITY = 2
 
 #: Least cosine of a candidate, least share of an item's words that a document has in the same order,
-#: least share of its telling words, and words that must agree at least.
+#: least share of its telling words, and words that must agree at least. Of an item with fewer words than
+#: that, all but one must agree.
 LEAST_COSINE = 0.6
 LEAST_COMMON = 0.6
 LEAST_TELLING = 0.5
 LEAST_WORDS = 8
 
+#: Words of the shortest items whose paraphrases are looked for.
+LEAST_PARAPHRASED = 6
+
 #: Words by which exact copies are looked up, at most. Items of fewer than LEAST_EXACT words are no
 #: sentences, so only a text that has no other words is a copy of them.
 OPENING = 8
@@ -44,21 +49,34 @@ LEAST_EXACT = 3
 EDGES = b""".,;:!?"'()[]{}<>|*#$%&-_/\\="""
 
 
-def words_of(text: str) -> list[bytes]:
-    """Words in lower case, without signs at either end."""
-    return [w for w in (w.strip(EDGES) for w in text.lower().encode().split()) if w]
+def words_of(text: str) -> list[int]:
+    """Checksums of a text's words in lower case, without signs at either end."""
+    words = (w.strip(EDGES) for w in text.lower().encode().split())
+    return [zlib.crc32(w) for w in words if w]
+
+
+def store_words(docs: DataFrame) -> DataFrame:
+    """The words of every document as bytes, written once so that later passes needn't read the texts."""
+    path = scratch_path(docs.sparkSession, "words")
+
+    def start():
+        return lambda ids, texts: {"doc_id": ids, "words": [np.array(words_of(t or ""), "<u4").tobytes() for t in texts]}
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    map_columns(docs.select("doc_id", "text"), f"doc_id {id_type}, words binary", start).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
-def hashes_of(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(zlib.crc32, words), np.int64, len(words))
+def stored(words: bytes) -> np.ndarray:
+    return np.frombuffer(words, "<u4").astype(np.int64)
 
 
 class Item(NamedTuple):
     """A passage of a benchmark item: all of it, or PASSAGE words of a longer one."""
 
     item_id: int
-    words: list[bytes]
-    answer: list[bytes] | None
+    words: list[int]
+    answer: list[int] | None
 
 
 def passages_of(item_id: int, text: str, answer: str | None) -> Iterator[Item]:
@@ -86,14 +104,14 @@ class Openings(NamedTuple):
     hashes: np.ndarray
     items: dict[int, list[Item]]
 
-    def copies(self, words: list[bytes], hashes: np.ndarray) -> Iterator[Item]:
+    def copies(self, words: np.ndarray) -> Iterator[Item]:
         """Items that stand word for word in a text."""
-        runs = runs_of(hashes, self.size)
+        runs = runs_of(words, self.size)
         at = np.minimum(np.searchsorted(self.hashes, runs), len(self.hashes) - 1)
         for start in np.flatnonzero(self.hashes[at] == runs).tolist():
             for item in self.items[int(runs[start])]:
                 size = len(item.words)
-                if words[start : start + size] == item.words and (size >= LEAST_EXACT or size == len(words)):
+                if words[start : start + size].tolist() == item.words and (size >= LEAST_EXACT or size == len(words)):
                     yield item
 
 
@@ -101,7 +119,7 @@ def openings_of(items: list[Item]) -> list[Openings]:
     found: dict[int, dict[int, list[Item]]] = {}
     for item in items:
         size = min(OPENING, len(item.words))
-        found.setdefault(size, {}).setdefault(int(runs_of(hashes_of(item.words[:size]), size)[0]), []).append(item)
+        found.setdefault(size, {}).setdefault(int(runs_of(np.array(item.words[:size]), size)[0]), []).append(item)
     return [Openings(size, np.array(sorted(each), np.uint64), each) for size, each in found.items()]
 
 
@@ -116,35 +134,35 @@ class Terms(NamedTuple):
         return np.where(self.hashes[at] == hashes, at, len(self.hashes))
 
 
-def sketch_passages(docs: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarray, int]:
+def sketch_passages(words: DataFrame, terms: Terms) -> tuple[np.ndarray, np.ndarray, int]:
     """Random projection of the matrix of all passages by terms, with how many passages hold each term.
 
     Every passage is added to one random row of the sketch, with a random sign, so one pass over the
     words is enough and its rows span nearly what the leading singular vectors do. Tasks send sums
-    whose size depends on the items only.
+    whose size depends on the items only, and draw random numbers of their own.
     """
     width = len(terms.hashes)
     size = (SKETCH_ROWS + 1) * width + 1
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(size)
+        sums, task = np.zeros(size), np.uint64(TaskContext.get().partitionId() << 40)
         for batch in batches:
             for piece in pieces(batch):
-                found, count = [], 0
-                for text in piece.column(0).to_pylist():
-                    columns = terms.columns(hashes_of(words_of(text or "")))
-                    found.append((np.arange(len(columns)) // PASSAGE + count) * (width + 1) + columns)
-                    count += -(-len(columns) // PASSAGE)
-                passage, column = np.divmod(np.unique(np.concatenate(found)) if found else np.zeros(0, np.int64), width + 1)
-                passage, column = passage[column < width], column[column < width]
-                chance = mix(passage.astype(np.uint64) + np.uint64(int(sums[-1]) + 1))
+                texts = piece.column(0).to_pylist()
+                lengths = np.array([len(t) // 4 for t in texts])
+                passages = -(-lengths // PASSAGE)
+                within = np.arange(lengths.sum()) - np.repeat(lengths.cumsum() - lengths, lengths)
+                number = within // PASSAGE + np.repeat(passages.cumsum() - passages, lengths)
+                column = terms.columns(stored(b"".join(texts)))
+                passage, column = np.divmod(np.unique((number * width + column)[column < width]), width)
+                chance = mix(passage.astype(np.uint64) + np.uint64(int(sums[-1]) + 1) + task)
                 row, sign = (chance % np.uint64(SKETCH_ROWS)).astype(np.int64), np.where(chance >> np.uint64(63), 1.0, -1.0)
                 sums[: SKETCH_ROWS * width] += np.bincount(row * width + column, sign, SKETCH_ROWS * width)
                 sums[SKETCH_ROWS * width : -1] += np.bincount(column, minlength=width)
-                sums[-1] += count
+                sums[-1] += passages.sum()
         yield pa.RecordBatch.from_pydict({"sums": [packed(sums)]})
 
-    total = sum_arrays(docs.select("text").mapInArrow(add_up, "sums binary"), size)
+    total = sum_arrays(words.select("words").mapInArrow(add_up, "sums binary"), size)
     return total[: SKETCH_ROWS * width].reshape(SKETCH_ROWS, width), total[SKETCH_ROWS * width : -1], int(total[-1])
 
 
@@ -155,7 +173,7 @@ class Space(NamedTuple):
     vectors: np.ndarray
     items: list[Item]
     places: np.ndarray
-    telling: list[frozenset[bytes]]
+    telling: list[frozenset[int]]
     by_length: tuple[np.ndarray, np.ndarray]  # numbers of the items of up to STEP words, and of the others
 
     def candidates(self, columns: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -186,18 +204,18 @@ def unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
-def build_space(docs: DataFrame, items: list[Item]) -> Space:
+def build_space(words: DataFrame, items: list[Item]) -> Space:
     """Decompose the TF-IDF matrix of all passages, of documents and items, over the items' terms.
 
     The sketch of the documents' passages and the items' own passages weigh the same in it, so the
     space holds both what passages have in common and what tells the items apart.
     """
-    terms = Terms(np.unique(hashes_of([w for item in items for w in item.words])))
-    sketch, holding, passages = sketch_passages(docs, terms)
+    terms = Terms(np.unique([w for item in items for w in item.words]))
+    sketch, holding, passages = sketch_passages(words, terms)
     weights = (np.log((1.0 + passages) / (1.0 + holding)) + 0.02) ** RARITY
     own = np.zeros((len(items), len(terms.hashes)))
     for row, item in zip(own, items, strict=True):
-        np.add.at(row, terms.columns(hashes_of(item.words)), 1.0)
+        np.add.at(row, terms.columns(np.array(item.words)), 1.0)
     sketch, own = sketch * weights, own * weights
     energy = np.linalg.norm(sketch)
     both = np.vstack([sketch * (np.linalg.norm(own) / energy if energy else 0.0), own])
@@ -205,15 +223,15 @@ def build_space(docs: DataFrame, items: list[Item]) -> Space:
     kept = min(DIMENSIONS, int((values > 1e-6 * values[0]).sum()))
     vectors = np.zeros((len(terms.hashes) + 1, kept), np.float32)  # the last row is for all other words
     vectors[:-1] = (axes[:kept] / np.sqrt(values[:kept, None])).T * weights[:, None]
-    places = np.stack([vectors[terms.columns(hashes_of(item.words))].sum(axis=0) for item in items])
+    places = np.stack([vectors[terms.columns(np.array(item.words))].sum(axis=0) for item in items])
     short = np.array([len(item.words) <= STEP for item in items])
     telling = [telling_words(item, terms, weights) for item in items]
     return Space(terms, vectors, items, unit(places), telling, (np.flatnonzero(short), np.flatnonzero(~short)))
 
 
-def common_words(a: list[bytes], b: list[bytes]) -> int:
+def common_words(a: list, b: list) -> int:
     """Length of the longest common subsequence, with one bit per word of ``a``."""
-    places: dict[bytes, int] = {}
+    places: dict = {}
     for i, word in enumerate(a):
         places[word] = places.get(word, 0) | 1 << i
     whole = (1 << len(a)) - 1
@@ -224,16 +242,16 @@ def common_words(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - free.bit_count()
 
 
-def telling_words(item: Item, terms: Terms, weights: np.ndarray) -> frozenset[bytes]:
+def telling_words(item: Item, terms: Terms, weights: np.ndarray) -> frozenset[int]:
     """The answer's words, or without an answer the half of the item's words that fewest passages hold."""
     if item.answer:
         return frozenset(item.answer)
     distinct = sorted(set(item.words))
-    order = np.argsort(-weights[terms.columns(hashes_of(distinct))], kind="stable")
+    order = np.argsort(-weights[terms.columns(np.array(distinct))], kind="stable")
     return frozenset(distinct[i] for i in order[: (len(distinct) + 1) // 2])
 
 
-def confirm(item: Item, telling: frozenset[bytes], words: list[bytes]) -> float | None:
+def confirm(item: Item, telling: frozenset[int], words: list[int]) -> float | None:
     """Share of an item's words in the same order in a stretch of a document, if the item is there.
 
     All words of the answer must be there too or, without an answer, half of the telling words.
@@ -241,37 +259,35 @@ def confirm(item: Item, telling: frozenset[bytes], words: list[bytes]) -> float
     if len(telling.intersection(words)) < len(telling) * (1 if item.answer else LEAST_TELLING):
         return None
     common = common_words(item.words, words)
-    return common / len(item.words) if common >= max(LEAST_WORDS, LEAST_COMMON * len(item.words)) else None
+    return common / len(item.words) if common >= max(min(LEAST_WORDS, len(item.words) - 1), LEAST_COMMON * len(item.words)) else None
 
 
-def search(docs: DataFrame, items: list[Item]) -> DataFrame:
-    """Copied and confirmed items of every whole text: doc_id, item_id and the share of common words."""
-    long = [item for item in items if len(item.words) >= LEAST_WORDS]
-    shared = docs.sparkSession.sparkContext.broadcast((openings_of(items), build_space(docs, long) if long else None))
+def search(words: DataFrame, items: list[Item]) -> DataFrame:
+    """Copied and confirmed items of every document: doc_id, item_id and the share of common words."""
+    long = [item for item in items if len(item.words) >= LEAST_PARAPHRASED]
+    shared = words.sparkSession.sparkContext.broadcast((openings_of(items), build_space(words, long) if long else None))
 
     def start():
         openings, own = shared.value
 
         def work(ids: list, texts: list) -> dict:
             best: dict[tuple[int, int], float] = {}
-            for row, text in enumerate(texts):
-                words = words_of(text or "")
-                hashes = hashes_of(words)
-                best.update({(row, item.item_id): 1.0 for each in openings for item in each.copies(words, hashes)})
-                if len(words) < LEAST_WORDS or not own:
+            for row, text in enumerate(map(stored, texts)):
+                best.update({(row, item.item_id): 1.0 for each in openings for item in each.copies(text)})
+                if len(text) < LEAST_PARAPHRASED - 1 or not own:
                     continue
-                for number, begin in own.candidates(own.terms.columns(hashes)):
+                for number, begin in own.candidates(own.terms.columns(text)):
                     item = own.items[number]
-                    near = words[max(0, begin - len(item.words)) : begin + PASSAGE + len(item.words)]
-                    share = confirm(item, own.telling[number], near) if best.get((row, item.item_id), 0) < 1 else None
-                    if share:
-                        best[row, item.item_id] = max(share, best.get((row, item.item_id), 0))
+                    if best.get((row, item.item_id), 0) < 1:
+                        near = text[max(0, begin - len(item.words)) : begin + PASSAGE + len(item.words)].tolist()
+                        if share := confirm(item, own.telling[number], near):
+                            best[row, item.item_id] = max(share, best.get((row, item.item_id), 0))
             return {"doc_id": [ids[r] for r, _ in best], "item_id": [i for _, i in best], "common": list(best.values())}
 
         return work
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return map_columns(docs.select("doc_id", "text"), f"doc_id {id_type}, item_id bigint, common double", start)
+    id_type = words.schema["doc_id"].dataType.simpleString()
+    return map_columns(words, f"doc_id {id_type}, item_id bigint, common double", start)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -279,8 +295,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``benchmark`` has item_id, text and perhaps answer. Returns doc_id, item_id and common, the largest
     share of the item's words (or of a passage of a long item) that the document has in the same order.
-    A copy word for word counts by itself; a paraphrase needs the answer, if there is one, and ``LEAST_WORDS``
-    words in common. An item of one or two words is found only where it is the whole text. Rows with a NULL text hold
+    A copy word for word counts by itself; a paraphrase needs the answer, if there is one, and most words in
+    common, for short items all but one. An item of one or two words is found only where it is the whole text. Rows with a NULL text hold
     nothing; repeated rows and repeated items count once; without documents or items there are no rows;
     other columns are ignored.
     """
@@ -289,9 +305,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     found = docs.sparkSession.createDataFrame([], f"doc_id {id_type}, item_id bigint, common double")
     rows = items.distinct().orderBy("item_id", "text").toLocalIterator()
+    words = None
     while block := list(itertools.islice(rows, ITEMS_AT_ONCE)):
+        words = words or store_words(docs)
         if items := [item for row in block for item in passages_of(*row)]:
-            found = found.unionByName(search(docs, items))
+            found = found.unionByName(search(words, items))
     return materialize(found.groupBy("doc_id", "item_id").agg(F.max("common").alias("common")))
 
 

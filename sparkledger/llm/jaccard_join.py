@@ -218,12 +218,16 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One document of each group of near copies, the one with the smallest doc_id, with all columns.
 
-    Documents without words or without an id stay. Of rows that repeat an id, one stays.
+    Documents without words or without an id stay. Rows that repeat an id with another text are other
+    documents; of rows that repeat both, one stays.
     """
-    linked = materialize(link_documents(docs, size, percent))
-    others = linked.where("doc_id <> component_id")
-    repeated = linked.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").join(others, "doc_id", "left_anti")
+    tagged = docs.withColumns({"doc_id": F.struct("doc_id", F.xxhash64("text").alias("text")), "_doc_id": F.col("doc_id")})
+    linked = materialize(link_documents(tagged.where("_doc_id is not null"), size, percent))
+    others = linked.where("doc_id <> component_id").select("doc_id")
+    repeated = linked.groupBy("doc_id").count().where("count > 1").select("doc_id").join(others, "doc_id", "left_anti")
     if repeated.isEmpty():
-        return join_ids(docs, others, "left_anti")
-    single = join_ids(docs, repeated, "left_semi").dropDuplicates(["doc_id"])
-    return join_ids(docs, others.select("doc_id").unionByName(repeated.select("doc_id")), "left_anti").unionByName(single)
+        kept = join_ids(tagged, others, "left_anti")
+    else:
+        single = join_ids(tagged, repeated, "left_semi").dropDuplicates(["doc_id"])
+        kept = join_ids(tagged, others.unionByName(repeated), "left_anti").unionByName(single)
+    return kept.withColumn("doc_id", F.col("_doc_id")).select(docs.columns)

@@ -70,6 +70,12 @@ def test_language_of_held_out_texts(spark, medium):
     assert found.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
+def test_digits_and_fractions_are_no_letters(spark):
+    docs = spark.createDataFrame([(0, "½ ² 12"), (1, "the cat"), (2, None)], "doc_id bigint, text string")
+    model = language_id.fit(["the cat sat", "le chat noir"], ["en", "fr"])
+    assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, model).collect()} == {0: "und", 1: "en", 2: "und"}
+
+
 def test_string_kernel_equals_shared_ngrams():
     a, b = "the cat", "a cat"
     spectrum = lambda t: {t[i : i + n] for n in language_id.LENGTHS for i in range(len(t) - n + 1)}
@@ -121,8 +127,9 @@ def test_both_tokenizer_libraries_agree():
     folder, rng = os.environ["TOKENIZER_DIR"], random.Random(3)
     letters = [chr(c) for c in range(0x530)] + [" "] * 300 + ["\n"] * 50 + list("'s't'll") * 20
     plain = packing.tokenizer(os.path.join(folder, packing.TOKENIZER))
-    for _ in range(5000):
-        text = "".join(rng.choices(letters, k=30))
+    texts = ["end <|endoftext|> next", "<|endoftext|>", "<|endoftext", *("".join(rng.choices(letters, k=30)) for _ in range(5000))]
+    assert 50256 in packing.encode(texts[0], folder)
+    for text in texts:
         assert packing.encode(text, folder).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
@@ -137,6 +144,13 @@ def test_crossover_keeps_every_item_once():
     assert packing.fitness(sizes, packing.evolve(sizes, [first, second], 1)) >= packing.fitness(sizes, second)
 
 
+def test_near_copies_with_repeated_ids(spark):
+    a, b = "one two three four five six seven eight", "an altogether different text of some more words than that"
+    docs = spark.createDataFrame([(0, a), (1, a), (1, b), (1, b), (None, a), (2, None)], "doc_id bigint, text string")
+    kept = sorted(map(tuple, jaccard_join.drop_near_copies(docs).collect()), key=str)
+    assert kept == sorted([(0, a), (1, b), (None, a), (2, None)], key=str)
+
+
 def similar_groups(texts: dict, size: int, percent: int) -> dict:
     """Groups by comparing every pair."""
 
@@ -219,17 +233,30 @@ def test_short_items_are_found_word_for_word(spark):
     assert got == {(0, 0), (1, 1), (3, 3), (4, 2)}
 
 
-def test_short_paraphrases_are_found_among_the_items_words(spark):
+@pytest.mark.parametrize("size", [8, 10, 16])
+def test_short_paraphrases_are_found_among_the_items_words(spark, size):
     # Made-up words; all of them occur in items, so the words around a paraphrase count too.
     rng = random.Random(9)
     words = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("la", "ren", "mo", "tis")]
     prose = lambda n: rng.choices(words, k=n)
-    items = {i: prose(10) for i in range(60)}
+    items = {i: prose(size) for i in range(100)}
     docs = [(1000 + i, " ".join(prose(300))) for i in range(100)]
     docs += [(i, " ".join(prose(rng.randint(40, 60)) + item[:5] + ["other"] + item[6:] + prose(70))) for i, item in items.items()]
     benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in items.items()], "item_id bigint, text string")
     got = {(r["doc_id"], r["item_id"]) for r in decontamination.find_leaks(spark.createDataFrame(docs, "doc_id bigint, text string"), benchmark).collect()}
-    assert got <= {(i, i) for i in items} and len(got) >= 0.7 * len(items)
+    assert got <= {(i, i) for i in items} and len(got) >= 0.9 * len(items)
+
+
+def test_sketch_energy_does_not_depend_on_the_tasks(spark):
+    """The same passages in one task or in many cancel alike."""
+    texts = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(32))) for i in range(640)], "doc_id bigint, text string")
+    terms = decontamination.Terms(np.unique(decontamination.words_of(texts.first()["text"])))
+    energy = []
+    for tasks in (1, 16):
+        sketch, holding, passages = decontamination.sketch_passages(decontamination.store_words(texts).repartition(tasks), terms)
+        assert passages == 640 and (holding == 640).all()
+        energy.append((sketch**2).sum() / passages / 32)
+    assert all(0.5 < e < 2 for e in energy)
 
 
 def test_longest_common_subsequence():
