@@ -188,42 +188,33 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: Sequence[str], seq: s
     return firsts.join(target.select(*key), key, "left_anti").select(*target.columns)
 
 
-def upsert(target: DataFrame, rows: DataFrame, key: Sequence[str], seq: str) -> DataFrame:
-    """Next state after an upsert: per key the row with the greatest ``seq`` wins, NULLs included.
-
-    Existing rows compete with incoming ones, so a late row never replaces a newer stored one
-    and applying the same rows twice changes nothing.
-    """
-    cols = target.columns
-    both = target.unionByName(rows.select(*cols))
-    return first_per_key(both, key, seq, latest=True).select(*cols)
-
-
-def patch_rows(target: DataFrame, patches: DataFrame, key: Sequence[str], editable: Sequence[str]) -> DataFrame:
+def patch_rows(target: DataFrame, patches: DataFrame, key: Sequence[str], editable: Sequence[str], seq: str | None = None) -> DataFrame:
     """Apply keyed patches to editable fields.
 
     A patch value is stripped of outer white space; a NULL or blank result keeps the old value.
-    Patches for unknown keys change nothing and add no row. Other columns are kept.
+    Several patches for one key work as if applied in the order of ``seq``: each field takes its newest
+    value. Without ``seq``, or where it ties, the greatest value wins. Patches for unknown keys change
+    nothing and add no row. Other columns are kept.
     """
     key = list(key)
-    p = patches.select(*key, *[F.col(c).alias(f"_p_{c}") for c in editable if c in patches.columns])
-    joined = target.join(p, key, "left")
-    updates = {}
-    for c in editable:
-        if c in patches.columns:
-            stripped = strip_whitespace(F.col(f"_p_{c}"))
-            updates[c] = F.coalesce(F.nullif(stripped, F.lit("")), F.col(c))
-    return joined.withColumns(updates).select(*target.columns)
+    columns = [c for c in editable if c in patches.columns]
+    order = F.col(seq) if seq else F.lit(0)
+    values = {c: F.nullif(strip_whitespace(F.col(c)), F.lit("")) for c in columns}
+    newest = [F.max(F.when(v.isNotNull(), F.struct(order.alias("seq"), v.alias("value"))))["value"].alias(f"_p_{c}") for c, v in values.items()]
+    joined = target.join(patches.groupBy(*key).agg(F.count("*").alias("_patches"), *newest), key, "left")
+    return joined.withColumns({c: F.coalesce(f"_p_{c}", c) for c in columns}).select(*target.columns)
 
 
-def update_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def update_by_key(target: DataFrame, updates: DataFrame, key: Sequence[str], columns: Sequence[str], seq: str | None = None) -> DataFrame:
     """Overwrite ``columns`` from keyed updates; flag ``matched`` and ``changed``.
 
     ``changed`` is true when a matched row's new values differ from the old, NULLs comparing
-    equal to each other. Updates for unknown keys add no row.
+    equal to each other. Of several updates for one key, the one with the greatest ``seq`` counts;
+    without ``seq``, or where it ties, the greatest by its values. Updates for unknown keys add no row.
     """
     key = list(key)
-    u = updates.select(*key, *[F.col(c).alias(f"_u_{c}") for c in columns]).withColumn("_matched", F.lit(True))
+    newest = F.max(F.struct((F.col(seq) if seq else F.lit(0)).alias("_seq"), *[F.col(c).alias(f"_u_{c}") for c in columns])).alias("_u")
+    u = updates.groupBy(*key).agg(newest).select(*key, "_u.*").withColumn("_matched", F.lit(True))
     joined = target.join(u, key, "left")
     matched = F.coalesce(F.col("_matched"), F.lit(False))
     differs = F.lit(False)

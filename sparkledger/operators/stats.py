@@ -3,18 +3,18 @@
 Everything here is one or a few ``groupBy().agg()`` passes, which Spark runs as a partial
 (map-side) aggregate, a shuffle of one row per group per partition, and a final aggregate, so
 a group that holds a third of the rows never lands whole in one task. Exact quantiles are the
-exception that needs the sorted values; they use the distributed numbering of
-``operators.ordering`` instead of holding a group's values in memory.
+exception: they narrow the values down to the few around a wanted position, so no pass sorts or
+stores them all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.operators.ordering import global_row_number
+from sparkledger.session import materialize
 
 
 def cents(c: str | Column) -> Column:
@@ -79,6 +79,17 @@ def describe(df: DataFrame, cols: Sequence[str], with_position: bool = False) ->
     return wide.select(F.inline(F.array(*rows)))
 
 
+#: Approximate quantiles are off by at most one in so many values; brackets leave room for three such errors.
+ACCURACY = 10_000
+ROOM = 3 / ACCURACY
+
+#: Distinct values that one task sorts to find a rank, at most. More are narrowed down first.
+SORTED_VALUES = 100_000
+
+#: Groups whose brackets are sent to all executors, at most. More are joined by a shuffle.
+BROADCAST_GROUPS = 100_000
+
+
 def exact_quantiles(
     df: DataFrame,
     value: str | Column,
@@ -89,47 +100,79 @@ def exact_quantiles(
     """Linearly interpolated quantiles per group, NULL values ignored.
 
     With a group's n values sorted ascending and indexed from 0, quantile q lies at position
-    (n - 1) * q between its two neighbours. The values are numbered by a distributed sort
-    (ties split by a row id, so one hot value cannot pin a partition), then only the two
-    neighbours of each requested position are fetched by an equi-join on the row number.
+    (n - 1) * q between its two neighbours. The values are never sorted as a whole: a first pass brackets
+    each wanted position by approximate quantiles, a second one counts the values below the bracket and
+    keeps only those inside, a few in ten thousand. Should a position lie outside its bracket, both
+    passes are repeated with wider ones.
     Returns the ``by`` columns and one double column per entry of ``probs``, plus any
-    ``extra`` aggregates (name -> function of the value column) computed in the same pass over
-    the numbered values, so the input is not evaluated twice.
+    ``extra`` aggregates (name -> function of the value column) computed in the first pass.
     """
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    vals = vals.withColumn("_tie", F.monotonically_increasing_id())
-    numbered = global_row_number(vals, [*by, "_v", "_tie"], "_rn").select(*by, "_v", "_rn")
-    extra_aggs = [fn(F.col("_v")).alias(name) for name, fn in (extra or {}).items()]
-    groups = numbered.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.min("_rn").alias("_first"), *extra_aggs)
-    wanted = F.array(*[F.struct(F.lit(name).alias("_q"), F.lit(float(q)).alias("_p")) for name, q in probs.items()])
-    points = groups.select(*by, "_n", "_first", F.explode(wanted).alias("_w")).select(
-        *by, "_first", F.col("_w._q").alias("_q"), ((F.col("_n") - 1) * F.col("_w._p")).alias("_pos")
-    )
-    points = points.select(
-        *by, "_q", (F.col("_pos") - F.floor("_pos")).alias("_frac"),
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("_side"), (F.col("_first") + F.floor("_pos")).alias("_rn")),
-                F.struct(F.lit(1).alias("_side"), (F.col("_first") + F.ceil("_pos")).alias("_rn")),
-            )
-        ).alias("_at"),
-    ).select(*by, "_q", "_frac", "_at._side", F.col("_at._rn").cast("bigint").alias("_rn"))
-    hits = points.join(numbered.select("_rn", "_v"), "_rn")
-    per_q = hits.groupBy(*by, "_q", "_frac").agg(
-        F.max(F.when(F.col("_side") == 0, F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_side") == 1, F.col("_v"))).alias("_hi"),
-    )
-    per_q = per_q.withColumn(
-        "_qv", F.when(F.col("_frac") == 0, F.col("_lo")).otherwise(F.col("_lo") + F.col("_frac") * (F.col("_hi") - F.col("_lo")))
-    )
-    result = per_q.groupBy(*by).agg(*[F.max(F.when(F.col("_q") == name, F.col("_qv"))).alias(name) for name in probs])
-    if not extra:
-        return result
-    extras = groups.select(*by, *extra)
-    if not by:
-        return result.select(*probs, *[extras.select(F.first(c)).scalar().alias(c) for c in extra])
-    return result.join(extras, list(by))
+    vals = df.select(F.struct(F.lit(0).alias("_all"), *by).alias("_g"), v.cast("double").alias("_v")).where("_v is not null")
+    room = ROOM
+    while True:
+        ends = [min(max(q + d, 0.0), 1.0) for q in probs.values() for d in (-room, room)]
+        aggs = [fn(F.col("_v")).alias(name) for name, fn in (extra or {}).items()]
+        groups = vals.groupBy("_g").agg(F.count("*").alias("_n"), F.percentile_approx("_v", ends, ACCURACY).alias("_ends"), *aggs)
+        groups = materialize(groups)
+        found = materialize(_at_positions(_count_inside(vals, groups, len(probs)), groups, list(probs.values())))
+        if found.where("_low is null or _high is null").isEmpty():
+            break
+        room *= 10
+    between = F.col("_low") + (F.col("_position") - F.floor("_position")) * (F.col("_high") - F.col("_low"))
+    interpolated = F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(between)
+    columns = [F.max(F.when(F.col("_q") == i, interpolated)).alias(name) for i, name in enumerate(probs)]
+    result = found.groupBy("_g").agg(*columns).join(groups.select("_g", *(extra or {})), "_g")
+    if not by and found.isEmpty():  # without values there is one row of NULLs, as for any aggregate
+        return vals.agg(*(F.max("_v").alias(name) for name in probs), *aggs)
+    return result.select(*(F.col(f"_g.{c}") for c in by), *probs, *(extra or {}))
+
+
+def _count_inside(vals: DataFrame, groups: DataFrame, quantiles: int) -> DataFrame:
+    """How often each value inside a bracket occurs, by group and quantile; values below it count as NULL."""
+    few = groups.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+    brackets = groups.select("_g", "_ends")
+    rows = vals.join(F.broadcast(brackets) if few else brackets, "_g")
+    v, ends = F.col("_v"), F.col("_ends")
+    held = [
+        F.when(v <= ends[2 * i + 1], F.struct(F.lit(i).alias("_q"), F.when(v >= ends[2 * i], v).alias("_v"))) for i in range(quantiles)
+    ]
+    return rows.select("_g", F.inline(F.array_compact(F.array(*held)))).groupBy("_g", "_q", "_v").agg(F.count("*").alias("_times"))
+
+
+def _at_positions(counted: DataFrame, groups: DataFrame, probs: Sequence[float]) -> DataFrame:
+    """The values just below and above each group's position (n - 1) * q, NULL where they aren't among those counted."""
+    share = F.element_at(F.array(*map(F.lit, map(float, probs))), F.col("_q") + 1)
+    wanted = groups.select("_g", "_n", F.explode(F.sequence(F.lit(0), F.lit(len(probs) - 1))).alias("_q"))
+    wanted = wanted.select("_g", "_q", ((F.col("_n") - 1) * share).alias("_position"))
+    counted = materialize(counted)
+    while not counted.groupBy("_g", "_q").count().where(F.col("count") > SORTED_VALUES).isEmpty():
+        counted = materialize(_narrow(counted, wanted))
+    upto = F.sum("_times").over(Window.partitionBy("_g", "_q").orderBy("_v"))
+    ranked = wanted.join(counted.withColumn("_upto", upto), ["_g", "_q"], "left")
+    return ranked.groupBy("_g", "_q", "_position").agg(*(F.max(F.when(_covers(k), F.col("_v"))).alias(name) for name, k in _NEIGHBOURS.items()))
+
+
+_NEIGHBOURS = {"_low": F.floor, "_high": F.ceil}
+
+
+def _covers(k) -> Column:
+    """Whether the values counted in a row, of ``_upto`` so far, include the lower or upper neighbour of the position."""
+    at = k(F.col("_position"))
+    return (at < F.col("_upto")) & (at >= F.col("_upto") - F.col("_times"))
+
+
+def _narrow(counted: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep only the values in the bins that hold a wanted position; those below count as NULL from now on."""
+    keys = ["_g", "_q"]
+    cuts = counted.groupBy(*keys).agg(F.percentile_approx("_v", [i / 100 for i in range(1, 100)], ACCURACY).alias("_cuts"))
+    binned = counted.join(cuts, keys).withColumn("_bin", F.when(F.col("_v").isNotNull(), F.size(F.filter("_cuts", lambda c: c < F.col("_v")))))
+    bins = binned.groupBy(*keys, "_bin").agg(F.sum("_times").alias("_times"))
+    bins = bins.withColumn("_upto", F.sum("_times").over(Window.partitionBy(*keys).orderBy("_bin"))).join(wanted, keys)
+    first = F.min(F.when(_covers(F.floor), F.col("_bin"))).alias("_first")
+    last = F.max(F.when(_covers(F.ceil), F.col("_bin"))).alias("_last")
+    kept = binned.join(bins.groupBy(*keys).agg(first, last), keys).where("_bin is null or _bin <= _last")
+    return kept.groupBy(*keys, F.when(F.col("_bin") >= F.col("_first"), F.col("_v")).alias("_v")).agg(F.sum("_times").alias("_times"))
 
 
 def describe_quartiles(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -203,17 +246,12 @@ def box_stats(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
         vals = vals.where(F.col(k).isNotNull())
     q = exact_quantiles(vals, "v", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=by)
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    joined = vals.join(q, list(by))
-    lo_fence = F.col("q1") - 1.5 * F.col("iqr")
-    hi_fence = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = joined.groupBy(*by).agg(
-        F.min(F.when(F.col("v") >= lo_fence, F.col("v"))).alias("lower_whisker"),
-        F.max(F.when(F.col("v") <= hi_fence, F.col("v"))).alias("upper_whisker"),
-    )
-    out = joined.join(whiskers, list(by)).groupBy(*by, "q1", "median", "q3", "lower_whisker", "upper_whisker").agg(
-        F.count_if((F.col("v") < F.col("lower_whisker")) | (F.col("v") > F.col("upper_whisker"))).alias("outliers")
+    few = q.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS
+    v, low, high = F.col("v"), F.col("q1") - 1.5 * F.col("iqr"), F.col("q3") + 1.5 * F.col("iqr")
+    return vals.join(F.broadcast(q) if few else q, list(by)).groupBy(*by, "q1", "median", "q3").agg(
+        F.min(F.when(v >= low, v)).alias("lower_whisker"), F.max(F.when(v <= high, v)).alias("upper_whisker"),
+        F.count_if((v < low) | (v > high)).alias("outliers"),
     )
-    return out
 
 
 def lenient_average(df: DataFrame, by: Sequence[str], text_col: str) -> DataFrame:

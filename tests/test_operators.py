@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -30,6 +31,32 @@ def test_global_row_number_is_exact_for_any_partitioning(spark, partitions):
     assert got == want
 
 
+@pytest.mark.parametrize(("accuracy", "room", "sorted_values"), [(10_000, 3e-4, 100_000), (20, 0.15, 10), (20, 0.001, 7)])
+def test_exact_quantiles_equal_sorting(spark, monkeypatch, accuracy, room, sorted_values):
+    """Coarse brackets, too narrow ones and repeated narrowing give what sorting gives, ties and NULL keys included."""
+    monkeypatch.setattr(stats, "ACCURACY", accuracy)
+    monkeypatch.setattr(stats, "ROOM", room)
+    monkeypatch.setattr(stats, "SORTED_VALUES", sorted_values)
+    rng = random.Random(5)
+    draw = {"ties": lambda: rng.choice([1.5, 2.5, 2.5, 7.0]), "wide": lambda: 10 ** rng.uniform(-5, 300), None: lambda: rng.gauss(0, 1), "one": lambda: 4.0}
+    sizes = {"ties": 700, "wide": 1500, None: 900, "one": 1}
+    rows = [(g, draw[g]()) for g, n in sizes.items() for _ in range(n)] + [("ties", None), ("nothing", None)]
+    rng.shuffle(rows)
+    probs = {"least": 0.0, "low": 0.013, "mid": 0.5, "high": 0.77, "most": 1.0}
+    df = spark.createDataFrame(rows, "g string, v double").repartition(6)
+    got = {r["g"]: r for r in stats.exact_quantiles(df, "v", probs, by=["g"], extra={"n": F.count}).collect()}
+    assert got.keys() == sizes.keys()
+    for g, r in got.items():
+        values = np.array([v for k, v in rows if k == g and v is not None])
+        assert r["n"] == len(values)
+        assert [r[name] for name in probs] == pytest.approx(list(np.quantile(values, list(probs.values()))), rel=1e-12)
+
+
+def test_quantiles_of_nothing(spark):
+    df = spark.createDataFrame([(None,)], "v double")
+    assert [tuple(r) for r in stats.exact_quantiles(df, "v", {"q": 0.5}, extra={"n": F.count}).collect()] == [(None, 0)]
+
+
 def test_exact_quantiles_with_a_hot_value(spark):
     rng = random.Random(7)
     rows = [("a", 5.0)] * 400 + [("a", rng.uniform(0, 10)) for _ in range(100)] + [("b", float(v)) for v in (1, 2, 3, 4)]
@@ -114,13 +141,14 @@ def test_filter_in_negated_keeps_nulls(spark):
 SPEC = TableSpec("t", TRANSACTION.schema, ("transaction_id",), {"credit_card_no": 20})
 
 
-def test_upsert_keeps_newer_rows_and_is_idempotent(spark):
+def test_upsert_keeps_newer_rows_and_is_idempotent(spark, scratch):
     target = spark.createDataFrame([("a", 1, 5), ("b", 2, 1)], "k string, v int, seq int")
     rows = spark.createDataFrame([("a", 9, 3), ("b", None, 4), ("c", 3, 1), ("c", 4, 2)], "k string, v int, seq int")
-    once = maintain.upsert(target, rows, ["k"], "seq")
-    twice = maintain.upsert(once, rows, ["k"], "seq")
-    want = {("a", 1, 5), ("b", None, 4), ("c", 4, 2)}
-    assert {tuple(r) for r in once.collect()} == want == {tuple(r) for r in twice.collect()}
+    spec, path = TableSpec("versions", target.schema, ("k",), newest=("seq",)), f"{scratch}/versions"
+    maintain.write_table(target, path, spec, "append")
+    for _ in range(2):
+        maintain.append_newer(spark, path, spec, rows)
+        assert {tuple(r) for r in maintain.read_table(spark, path, spec).collect()} == {("a", 1, 5), ("b", None, 4), ("c", 4, 2)}
 
 
 def test_insert_ignore_keeps_existing_and_earliest(spark):
@@ -193,3 +221,18 @@ def test_collation_is_opt_in(spark):
     assert all(r["matched"] for r in loose)
     assert relational.lookup_by_key(users, "email", ["zoe@mail.com"]).count() == 0
     assert relational.lookup_by_key(users, "email", ["zoe@mail.com"], collation="UNICODE_CI_AI").count() == 1
+
+
+def test_several_patches_for_one_key_leave_one_row(spark):
+    target = spark.createDataFrame([(1, "a", "b"), (2, "c", "d")], "k int, x string, y string")
+    patches = spark.createDataFrame([(1, 2, "new", " "), (1, 1, "old", "kept"), (1, 3, None, ""), (9, 1, "z", "z")], "k int, seq int, x string, y string")
+    got = maintain.patch_rows(target, patches, ["k"], ["x", "y"], seq="seq")
+    assert sorted(map(tuple, got.collect())) == [(1, "new", "kept"), (2, "c", "d")]
+
+
+def test_several_updates_for_one_key_leave_one_row(spark):
+    target = spark.createDataFrame([(1, "a"), (2, "b")], "k int, x string")
+    updates = spark.createDataFrame([(1, 2, None), (1, 1, "z"), (9, 1, "z")], "k int, seq int, x string")
+    got = maintain.update_by_key(target, updates, ["k"], ["x"], seq="seq")
+    assert sorted(map(tuple, got.collect())) == [(1, None, True, True), (2, "b", False, False)]
+    assert maintain.update_by_key(target, updates, ["k"], ["x"]).where("k = 1").first()["x"] == "z"
