@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from sparkledger.operators import maintain
+from sparkledger.operators import maintain, stats
+from sparkledger.operators.temporal import as_of_join
 from sparkledger.plans import cards
 from sparkledger.schemas import CUSTOMER, TRANSACTION, TRANSACTION_FEED, TableSpec
 from sparkledger.session import materialize, read_table, scratch_path
@@ -103,3 +104,39 @@ def customer_history(feed: DataFrame) -> DataFrame:
 
 def run_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     return customer_history(cards.read_customer_feed(spark, folder))
+
+
+def day_number(year: Column, month: Column, day: Column) -> Column:
+    """Days in order by year, month and day; impossible dates have their place too."""
+    return (year.cast("long") * 10_000 + month) * 10_000 + day
+
+
+def txn_customer_as_of(loaded: DataFrame, customer_feed: DataFrame) -> DataFrame:
+    """Loaded transactions with the customer's address as it was known at the end of their day."""
+    valid_from = F.to_utc_timestamp("valid_from", F.current_timezone())
+    since = day_number(F.year(valid_from), F.month(valid_from), F.dayofmonth(valid_from))
+    versions = customer_history(customer_feed).select("ssn", "version", "valid_from", "cust_city", "cust_state", "cust_zip", since.alias("since"))
+    rows = loaded.select("transaction_id", "cust_ssn", "year", "month", "day", day_number(*map(F.col, ("year", "month", "day"))).alias("at"))
+    return as_of_join(rows, versions.withColumnRenamed("ssn", "cust_ssn"), ["cust_ssn"], "at", "since", "version").drop("at", "since")
+
+
+def run_txn_customer_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    loaded = cards.loaded_transactions(cards.read_transaction_feed(spark, folder))
+    return txn_customer_as_of(loaded, cards.read_customer_feed(spark, folder))
+
+
+def bill_adjustments(loaded: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Monthly card bills whose total the corrections change, with the amount to credit or charge."""
+    keys = ["credit_card_no", "year", "month"]
+    value = stats.cents("transaction_value")
+    sides = loaded.select(*keys, value.alias("billed"), F.lit(None).alias("corrected")).unionByName(
+        corrected.select(*keys, F.lit(None).alias("billed"), value.alias("corrected"))
+    )
+    total = {side: F.coalesce(F.sum(side), F.lit(0)).cast("decimal(18,2)").alias(f"{side}_total") for side in ("billed", "corrected")}
+    bills = sides.where("credit_card_no is not null").groupBy(*keys).agg(*total.values())
+    return bills.where("billed_total <> corrected_total").withColumn("adjustment", (F.col("corrected_total") - F.col("billed_total")).cast("decimal(18,2)"))
+
+
+def run_bill_adjustments(spark: SparkSession, folder: str) -> DataFrame:
+    loaded = cards.loaded_transactions(cards.read_transaction_feed(spark, folder))
+    return bill_adjustments(loaded, run_apply_txn_corrections(spark, folder))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import json
 import os
 import uuid
 import zipfile
@@ -68,6 +69,26 @@ def test_json_arrays_match_keys_without_case(spark, scratch):
     assert got == [(1, "Zoë", None), (2, None, None), (3, None, "01234")]
 
 
+def test_malformed_json_records_cost_only_themselves(spark, scratch):
+    """Broken first, last and neighbouring records, and texts that hold brackets, quotes and line breaks; all made up."""
+    good = [{"SSN": i, "FIRST_NAME": name} for i, name in enumerate(['a "[{', "},\n  {", "\\", "é", None] * 40)]
+    lines = [json.dumps(r, indent=4).replace("\n", "\n  ") for r in good]
+    breaks = {0: (":", ""), 50: ("}", ""), 51: ("{", "{{"), 52: ('"SSN"', "SSN'"), 120: (",", ""), 121: ("}", "}}"), 199: (":", "")}
+    for i, (old, new) in breaks.items():
+        lines[i] = new.join(lines[i].rsplit(old, 1) if old == "}" else lines[i].split(old, 1))
+    os.makedirs(scratch, exist_ok=True)
+    with open(f"{scratch}/a.json", "w") as fh:
+        fh.write("[\n  " + ",\n  ".join(lines) + "\n]\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        rows = files.read_json_arrays(spark, scratch, CUSTOMER_FEED)
+        assert rows.rdd.getNumPartitions() > 5
+        assert sorted((r["ssn"], r["first_name"]) for r in rows.collect()) == [tuple(r.values()) for i, r in enumerate(good) if i not in breaks]
+        assert sorted(r["text"] for r in files.malformed_json(spark, scratch).collect()) == sorted(lines[i].rstrip() for i in breaks)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_text_lines_and_whole_files(spark, scratch):
     folder = f"{scratch}/text"
     spark.createDataFrame([("  a\t",), ("b",)], "value string").coalesce(1).write.text(folder)
