@@ -25,7 +25,7 @@ def http_get(url: str, timeout: float = 30.0) -> tuple[int, str]:
 
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            return resp.status, resp.read().decode("utf-8", errors="replace")
+            return resp.status or 200, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
     except OSError as err:  # no connection, or none in time
