@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -15,18 +16,21 @@ from sparkledger.llm.common import map_columns
 LENGTHS = (1, 2, 3, 4)
 PLACES = 1 << 15
 
-#: Labelled texts per language to fit on, the landmarks among them, and the characters of each that
-#: the sample takes (whole texts are scored, whatever their length).
+#: Labelled texts per language to fit on, and the landmarks among them.
 TEXTS_PER_LANGUAGE = 400
 LANDMARKS_PER_LANGUAGE = 50
-SAMPLE_CHARS = 4000
-MOST_LANGUAGES = 200
+
+#: Labels that are learnt, the most frequent ones. It only matters if the labels aren't languages.
+MOST_LANGUAGES = 10_000
 
 RIDGE = 1e-2
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
 BATCH = 64
 
+#: Rows of presence bits that are unpacked at a time while fitting.
+ROWS_AT_ONCE = 500
+
 
 def presence(text: str, out: np.ndarray) -> None:
     """Mark the places of the n-grams that occur in a text, in lower case; how often doesn't matter."""
@@ -48,6 +52,22 @@ def presence_matrix(texts: list[str]) -> np.ndarray:
     return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
 
 
+def kernel_rows(bits: np.ndarray) -> np.ndarray:
+    """Rows of unit length from rows of packed presence bits."""
+    rows = np.unpackbits(bits, axis=1).astype(np.float32)
+    return rows / np.sqrt(np.maximum(rows.sum(axis=1, keepdims=True), 1))
+
+
+def kernel(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Kernel values between rows of packed bits, of which only some are unpacked at a time."""
+    out = np.empty((len(a), len(b)), np.float64)
+    for j in range(0, len(b), ROWS_AT_ONCE):
+        right = kernel_rows(b[j : j + ROWS_AT_ONCE]).T
+        for i in range(0, len(a), ROWS_AT_ONCE):
+            out[i : i + ROWS_AT_ONCE, j : j + ROWS_AT_ONCE] = kernel_rows(a[i : i + ROWS_AT_ONCE]) @ right
+    return out
+
+
 class LanguageModel(NamedTuple):
     """One weight per n-gram place and language, folded from the landmarks' weights."""
 
@@ -63,51 +83,66 @@ class LanguageModel(NamedTuple):
         return [self.languages[i] for i in best], np.clip((margins.max(axis=1) + 1) / 2, 0, 1)
 
 
-def fit(texts: list[str], langs: list[str]) -> LanguageModel:
+def packed_presence(texts: list[str]) -> np.ndarray:
+    """One row of presence bits per text."""
+    rows = np.zeros((len(texts), PLACES), np.uint8)
+    for row, text in zip(rows, texts, strict=True):
+        presence(text, row)
+    return np.packbits(rows, axis=1)
+
+
+def fit(bits: np.ndarray, langs: list[str]) -> LanguageModel:
     """One-versus-rest kernel ridge regression in the space that the landmarks span.
 
-    The first texts of each language are landmarks. With C the kernel between texts and landmarks and
-    W the kernel among landmarks, the Nyström features are C W^(-1/2). As the kernel is a product of
-    presence rows, the fitted weights fold back into one weight per n-gram.
+    ``bits`` has a row of :func:`packed_presence` per text. The first texts of each language are landmarks.
+    With C the kernel between texts and landmarks and W the kernel among landmarks, the Nyström features
+    are C W^(-1/2). As the kernel is a product of presence rows, the fitted weights fold back into one
+    weight per n-gram.
     """
     languages = sorted(set(langs))
-    rows = presence_matrix(texts)
     places = {lang: [i for i, x in enumerate(langs) if x == lang][:LANDMARKS_PER_LANGUAGE] for lang in languages}
-    landmarks = rows[[i for lang in languages for i in places[lang]]]
-    values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(np.float64))
+    landmarks = bits[[i for lang in languages for i in places[lang]]]
+    values, vectors = np.linalg.eigh(kernel(landmarks, landmarks))
     real = values > 1e-6 * values.max()
     root = vectors[:, real] / np.sqrt(values[real])
-    features = (rows @ landmarks.T).astype(np.float64) @ root
+    features = kernel(bits, landmarks) @ root
     targets = np.where(np.array(langs)[:, None] == np.array(languages), 1.0, -1.0)
-    share = np.array([langs.count(lang) for lang in langs], float)[:, None]  # each language weighs the same
+    counts = Counter(langs)
+    share = np.array([counts[lang] for lang in langs], float)[:, None]  # each language weighs the same
     gram = features.T @ (features / share) + RIDGE / len(landmarks) * np.eye(features.shape[1])
-    solved = np.linalg.solve(gram, features.T @ (targets / share))
-    return LanguageModel(languages, (landmarks.T @ (root @ solved)).astype(np.float32))
+    of_landmark = root @ np.linalg.solve(gram, features.T @ (targets / share))
+    weights = np.zeros((PLACES, len(languages)))
+    for i in range(0, len(landmarks), ROWS_AT_ONCE):
+        weights += kernel_rows(landmarks[i : i + ROWS_AT_ONCE]).T @ of_landmark[i : i + ROWS_AT_ONCE]
+    return LanguageModel(languages, weights.astype(np.float32))
 
 
 def train(docs: DataFrame, labelled: Column) -> LanguageModel | None:
     """Fit on at most ``TEXTS_PER_LANGUAGE`` texts of each language among the rows where ``labelled`` holds.
 
-    Takes the ``MOST_LANGUAGES`` most frequent languages, and of each the distinct texts with the smallest
-    hashes. None if no row has a language and text.
+    Takes the distinct texts of each language with the smallest hashes. Tasks read them whole and send only
+    which n-grams they hold, 4 kB a text. None if no row has a language and text.
     """
     known = docs.where(labelled & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     sizes = known.groupBy("lang").agg(F.count("*").alias("rows"), F.approx_count_distinct("text").alias("texts"))
     common = sizes.orderBy(F.desc("rows"), "lang").limit(MOST_LANGUAGES).select("lang", "texts")
-    ranked = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     # Only hashes small enough to be among the first are ranked, so a common language fits in one task.
     small = F.col("place") / 2.0**64 + 0.5 <= 4.0 * TEXTS_PER_LANGUAGE / F.col("texts")
+    chosen = known.select("lang", "text", F.xxhash64("text").alias("place")).join(F.broadcast(common), "lang").where(small)
+
+    def start():
+        return lambda langs, texts, places: {"lang": langs, "place": places, "bits": [row.tobytes() for row in packed_presence(texts)]}
+
+    ranked = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     sample = (
-        known.select("lang", F.substring("text", 1, SAMPLE_CHARS).alias("text"), F.xxhash64("text").alias("place"))
-        .join(F.broadcast(common), "lang")
-        .where(small)
+        map_columns(chosen.select("lang", "text", "place"), "lang string, place bigint, bits binary", start)
         .dropDuplicates(["lang", "place"])
         .withColumn("rank", ranked)
         .where(F.col("rank") <= TEXTS_PER_LANGUAGE)
         .orderBy("lang", "rank")
         .collect()
     )
-    return fit([r["text"] for r in sample], [r["lang"] for r in sample]) if sample else None
+    return fit(np.stack([np.frombuffer(r["bits"], np.uint8) for r in sample]), [r["lang"] for r in sample]) if sample else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

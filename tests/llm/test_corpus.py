@@ -70,9 +70,26 @@ def test_language_of_held_out_texts(spark, medium):
     assert found.select(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.98
 
 
+def test_many_languages_and_the_regression():
+    """Sixty made-up languages, each with letters of its own, and weights that equal solving with all rows at once."""
+    rng = random.Random(8)
+    texts, langs = [], []
+    for lang in range(60):
+        letters = rng.sample("abcdefghijklmnopqrstuvwxyz", 6)
+        for _ in range(12):
+            texts.append(" ".join("".join(rng.choices(letters, k=5)) for _ in range(40)))
+            langs.append(f"l{lang:02d}")
+    model = language_id.fit(language_id.packed_presence(texts), langs)
+    assert model.predict(texts)[0] == langs
+    rows = language_id.presence_matrix(texts).astype(np.float64)  # every text is a landmark
+    targets = np.where(np.array(langs)[:, None] == np.array(model.languages), 1.0, -1.0)
+    plain = np.linalg.solve(rows @ rows.T + language_id.RIDGE / len(texts) * 12 * np.eye(len(texts)), targets)
+    assert np.allclose(rows @ model.weights, rows @ rows.T @ plain, atol=1e-3)
+
+
 def test_digits_and_fractions_are_no_letters(spark):
     docs = spark.createDataFrame([(0, "½ ² 12"), (1, "the cat"), (2, None)], "doc_id bigint, text string")
-    model = language_id.fit(["the cat sat", "le chat noir"], ["en", "fr"])
+    model = language_id.fit(language_id.packed_presence(["the cat sat", "le chat noir"]), ["en", "fr"])
     assert {r["doc_id"]: r["lang_pred"] for r in language_id.identify(docs, model).collect()} == {0: "und", 1: "en", 2: "und"}
 
 
