@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import base64
+import bisect
 import functools
 import os
 import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -139,6 +140,34 @@ def sum_arrays(parts: DataFrame, size: int) -> np.ndarray:
     return np.frombuffer(zlib.decompress(row["part"]), np.int64) if row else np.zeros(size, np.int64)
 
 
+class Places:
+    """The stretches of a text that spans take up, in order, so that looking one up is quick."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for start, end in sorted(spans):
+            if self.ends and start < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], end)
+            else:
+                self.starts.append(start)
+                self.ends.append(end)
+
+    def overlap(self, start: int, end: int) -> bool:
+        i = bisect.bisect_left(self.starts, end) - 1
+        return i >= 0 and self.ends[i] > start
+
+    def hold(self, start: int, end: int) -> bool:
+        i = bisect.bisect_right(self.starts, start) - 1
+        return i >= 0 and end <= self.ends[i]
+
+    def add(self, start: int, end: int) -> None:
+        """Take up a stretch that overlaps no other."""
+        i = bisect.bisect_left(self.starts, start)
+        self.starts.insert(i, start)
+        self.ends.insert(i, end)
+
+
 def tokenizer_dir(folder: str | None = None) -> str:
     """The folder of tokenizer files: ``folder``, or what the environment names."""
     return folder or os.environ["TOKENIZER_DIR"]

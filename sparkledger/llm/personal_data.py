@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from sparkledger.llm.common import map_columns, map_texts
+from sparkledger.llm.common import Places, map_columns, map_texts
 from sparkledger.llm.domains import TOP_LEVEL_DOMAINS
 
 KINDS = ("email", "ip", "card", "phone")
@@ -230,15 +230,15 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
             touched = changed
     if touched is None:
         return []
-    taken = sorted((s.start, s.end) for s in plain)
+    taken = Places((s.start, s.end) for s in plain)
     found = []
     for kind, start, end in plain_spans(new):
         if any(touched[start:end]):
             # The last character's source ends where the next kept character's source begins.
             span = Span(kind, offsets[start], source_end(text, offsets, end))
-            if not any(a < span.end and span.start < b for a, b in taken):
+            if not taken.overlap(span.start, span.end):
                 found.append(span)
-                taken.append((span.start, span.end))
+                taken.add(span.start, span.end)
     return found
 
 

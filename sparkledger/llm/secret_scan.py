@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+import string
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -10,7 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common import map_columns
+from sparkledger.llm.common import Places, map_columns
 from sparkledger.session import materialize
 
 KINDS = ("assign", "access", "hex", "tagged")
@@ -54,9 +56,12 @@ def in_order(spans: list[Span]) -> list[Span]:
 
 # --- sequences of tokens ---------------------------------------------------------------------
 
-#: Only such runs can hold a secret: 16 or more key characters, letters and digits among them.
-#: Every other token is outside by definition, so chains decode exactly without the text between.
+#: Such runs can hold a secret: 16 or more key characters, letters and digits among them, and whatever is
+#: given to a name that hints at one, or follows "bearer". Every other token is outside by
+#: definition, so chains decode exactly without the text between.
 RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+GIVEN = re.compile(r"""[:=]\x20*["'`]?([^\s"'`,;(){}<>\[\]]{6,})""")
+BEARER = re.compile(r"[Bb]earer\x20+([^\s\"'`,;(){}<>\[\]]{6,})")
 DIGIT, LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 PART = re.compile(r"[A-Za-z0-9]+|[^A-Za-z0-9]")
 WORD_BEFORE = re.compile(r"([^\W_]+)[^\w]*$")
@@ -71,6 +76,7 @@ class Chain(NamedTuple):
 
     spans: list[tuple[int, int]]
     features: list[list[str]]
+    given: bool = False  # whether only what stands before it makes it a candidate
 
 
 def shape(token: str) -> list[str]:
@@ -85,34 +91,50 @@ def shape(token: str) -> list[str]:
     ]
 
 
+def candidates(text: str, a_word: bool) -> Iterator[tuple[int, int, bool]]:
+    """Where runs that may hold secrets start and end, and whether only what stands before them tells."""
+    runs = []
+    for run in RUN.finditer(text):
+        if DIGIT.search(run[0]) and LETTER.search(run[0]):
+            runs.append(run.span())
+        elif a_word:
+            runs.append(run.span())
+            a_word = False
+    taken = Places(runs)
+    for m in GIVEN.finditer(text) if "=" in text or ":" in text else ():
+        word = WORD_BEFORE.search(text[max(0, m.start() - NEAR) : m.start()])
+        if word and word[1].lower() in HINTS and not taken.overlap(*m.span(1)):
+            yield *m.span(1), True
+    for m in BEARER.finditer(text) if "earer " in text else ():
+        if not taken.overlap(*m.span(1)):
+            yield *m.span(1), True
+    yield from ((*run, False) for run in runs)
+
+
 def chains(text: str, a_word: bool = False) -> Iterator[Chain]:
     """The runs of a text that may hold secrets, with features of shape, neighbours and the file.
 
     With ``a_word``, the first run without digits comes too, as an example of an ordinary long word.
     """
     file = None
-    for run in RUN.finditer(text):
-        if not (DIGIT.search(run[0]) and LETTER.search(run[0])):
-            if not a_word:
-                continue
-            a_word = False
+    for start, end, given in sorted(candidates(text, a_word)):
         if file is None:
             file = [f"file_code={min(3, len(CODE_SIGNS.findall(text)) * 500 // len(text))}", f"file_lines={text.count(chr(10)) > 0}"]
-        before, after = text[max(0, run.start() - NEAR) : run.start()], text[run.end() : run.end() + NEAR]
+        before, after = text[max(0, start - NEAR) : start], text[end : end + NEAR]
         word, following = WORD_BEFORE.search(before), WORD_AFTER.search(after)
         near = [
             f"hint={bool(word) and word[1].lower() in HINTS}", f"next_hint={bool(following) and following[1].lower() in HINTS}",
             f"quoted={before[-1:] in ('"', chr(39), '`')}", f"given={before.rstrip(' ' + chr(34) + chr(39))[-1:] in ('=', ':')}",
             f"path={before[-1:] in './@' if before else False}",
         ]
-        parts = [m.span() for m in PART.finditer(text, *run.span())]
+        parts = [m.span() for m in PART.finditer(text, start, end)]
         own = [shape(text[a:b]) for a, b in parts]
         features = []
         for i, mine in enumerate(own):
             beside = ["first"] if i == 0 else [f"before:{own[i - 1][0]}", f"before:{own[i - 1][1]}"]
             beside += ["last"] if i == len(own) - 1 else [f"after:{own[i + 1][0]}"]
             features.append(["all", *mine, *beside, *near, *file])
-        yield Chain(parts, features)
+        yield Chain(parts, features, given)
 
 
 # --- the conditional random field ------------------------------------------------------------
@@ -204,16 +226,33 @@ ORDINARY = (
     "published 2024-01-31T12-00-00Z by the editors", "the covid-19-vaccination campaign", "encoding ISO-8859-1-windows",
     "see page /articles/2019/summer-holiday-guide for more", "model iphone-12-pro-max-case in black",
     "chapter_03_section_02_figure_01 shows", "released as version-2-release-candidate-1", "the 1990s-era-architecture",
+    "the key: remember everything", "password: required", "access: restricted", "token = expired", "auth: disabled by default", "private: members only",
+    "the secret: patience", "key = value", "a bearer certificate", "credentials: missing", "api: documentation",
     "id = image_2023_holiday_photo", "class = col-md-12-offset-2-wide", "a 14th-century-manuscript of the abbey",
 )
 
 
+def short_secrets(count: int = 200) -> list[tuple[list[list[str]], list[int]]]:
+    """Random short values given to names that hint at secrets, as the patterns' spans are mostly long keys."""
+    rng = random.Random(0)
+    examples = []
+    for i in range(count):
+        letters = rng.choice((string.ascii_lowercase, string.ascii_letters)) + string.digits * 2 + rng.choice(("", "", "!$@#%*_-."))
+        value = rng.choice(string.ascii_letters) + "".join(rng.choices(letters, k=rng.randint(5, 14))) + rng.choice(string.digits)
+        text = rng.choice(("pwd={}", "the password: {} is new", "token = '{}'", "key: {}", 'secret="{}"', "Bearer {}")).format(value)
+        for chain in chains(text):
+            examples.append((chain.features, [BEGIN] + [INSIDE] * (len(chain.spans) - 1)))
+    return examples
+
+
 def labelled(text: str) -> Iterator[tuple[list[list[str]], list[int], bool]]:
     """Features and tags of a text's runs, labelled by the fixed patterns."""
     found = None
     for chain in chains(text, a_word=True):
-        found = plain_spans(text) if found is None else found
-        inside = [any(s.start <= a and b <= s.end for s in found) for a, b in chain.spans]
+        found = Places((s.start, s.end) for s in plain_spans(text)) if found is None else found
+        inside = [found.hold(a, b) for a, b in chain.spans]
+        if chain.given and not any(inside):
+            continue  # the patterns don't know every name, so they can't say that this is no secret
         tags = [(INSIDE if i and inside[i - 1] else BEGIN) if x else OUTSIDE for i, x in enumerate(inside)]
         if len(tags) <= SAMPLE_TOKENS:
             yield chain.features, tags, any(inside)
@@ -241,14 +280,16 @@ def train(docs: DataFrame) -> Field | None:
     # Once more without the name and sign before them, which the patterns know already.
     unnamed = [([[f for f in token if not f.startswith(("hint", "given"))] for token in r["features"]], r["tags"]) for r in sample if r["secret"]]
     ordinary = [(chain.features, [OUTSIDE] * len(chain.spans)) for text in ORDINARY for chain in chains(text)]
-    return fit_field([(r["features"], r["tags"]) for r in sample] + unnamed + ordinary * (1 + len(sample) // 50))
+    more = (short_secrets() + ordinary * 10) * (1 + len(sample) // 500)
+    return fit_field([(r["features"], r["tags"]) for r in sample] + unnamed + more)
 
 
 def tagged_spans(text: str, field: Field, plain: list[Span]) -> list[Span]:
     """Secrets that the field tags and no fixed pattern found."""
     found: list[Span] = []
+    taken = Places((s.start, s.end) for s in plain)
     for chain in chains(text):
-        if any(s.start < chain.spans[-1][1] and chain.spans[0][0] < s.end for s in plain):
+        if taken.overlap(chain.spans[0][0], chain.spans[-1][1]):
             continue
         for tag, (start, end) in zip(field.tags(chain), chain.spans, strict=True):
             if tag == BEGIN:
