@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.text import format_phone, row_hash, title_case
 from sparkledger.operators import maintain
+from sparkledger.operators.erasure import blank_erased, erased_keys, without_erased
 from sparkledger.schemas import (
     BRANCH,
     BRANCH_FEED,
@@ -191,6 +192,9 @@ def current_branches(raw: DataFrame) -> DataFrame:
 
 WAREHOUSE_SPECS = (CUSTOMER, BRANCH, TRANSACTION)
 
+#: Columns of a transaction that tell whose it is.
+PERSONAL = ("cust_ssn", "credit_card_no")
+
 
 def warehouse_paths(root: str) -> dict[str, str]:
     return {spec.name: f"{root.rstrip('/')}/{spec.name}" for spec in (CUSTOMER, BRANCH, TRANSACTION)}
@@ -232,23 +236,31 @@ def load_card_warehouse(
     """Create the tables if missing, clean and key the three feeds, quarantine rejected rows
     with a reason under ``<root>/_quarantine``, and merge: customers and branches by latest
     update, transactions insert-only by id. A rerun on the same feeds writes nothing.
+    Customers who were erased from this warehouse stay out: only their transactions are kept,
+    without card and ssn.
 
     Returns one row per table: ``rows_read``, ``rows_loaded`` (rows in the table afterwards)
     and ``rows_quarantined`` (input rows held back).
     """
     create_warehouse(spark, root)
     paths = warehouse_paths(root)
+    erased = erased_keys(spark, root)
     plans = [
-        (CUSTOMER, clean_customers(customer_feed), customer_status(customer_feed), maintain.append_newer),
+        (CUSTOMER, without_erased(clean_customers(customer_feed), "ssn", erased), customer_status(customer_feed), maintain.append_newer),
         (BRANCH, clean_branches(branch_feed), branch_status(branch_feed), maintain.append_newer),
-        (TRANSACTION, clean_transactions(transaction_feed), transaction_status(transaction_feed), _insert_new),
+        (TRANSACTION, without_erased(clean_transactions(transaction_feed), "cust_ssn", erased), transaction_status(transaction_feed), _insert_new),
     ]
 
     def load_one(spec: TableSpec, cleaned: DataFrame, status: DataFrame, merge) -> tuple[str, int, int, int]:
         # The keyed status is read three times (quarantine, merge, counts): compute it once.
         status = materialize(status)
         _quarantine(cleaned, status, spec.key[0], f"{root.rstrip('/')}/_quarantine/{spec.name}")
-        merge(spark, paths[spec.name], spec, status.where(F.col("reason").isNull()))
+        accepted = status.where(F.col("reason").isNull())
+        if spec is CUSTOMER:
+            accepted = without_erased(accepted, "ssn", erased)
+        elif spec is TRANSACTION:
+            accepted = blank_erased(accepted, "cust_ssn", PERSONAL, erased)
+        merge(spark, paths[spec.name], spec, accepted)
         counts = status.agg(
             F.sum("input_rows").alias("rows_read"),
             F.sum(F.when(F.col("reason").isNotNull(), F.col("input_rows")).otherwise(0)).alias("rows_quarantined"),
@@ -324,6 +336,7 @@ def incremental_transaction_load(
         return maintain.read_table(spark, paths["transaction"], TRANSACTION)
     staged_path = scratch_path(spark, "txn-batches")
     loaded = loaded_transactions(transaction_feed).where(F.col("year") == year)
+    loaded = blank_erased(loaded, "cust_ssn", PERSONAL, erased_keys(spark, root))
     maintain.write_table(loaded, staged_path, TRANSACTION, "error")
     staged = maintain.read_table(spark, staged_path, TRANSACTION)
 
