@@ -60,8 +60,7 @@ def run_licence_scan(spark: SparkSession, folder: str) -> DataFrame:
 def run_url_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on the URL of every crawled page."""
     pages = read_table(spark, folder, "pages")
-    model = url_filter.train(pages, url_filter.has_unwanted_word(F.col("url")))
-    return url_filter.filter_urls(pages, CRAWL_RULES, model)
+    return url_filter.filter_urls(pages, CRAWL_RULES, url_filter.has_unwanted_word(F.col("url")))
 
 
 def run_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-import math
-import re
 import string
-from collections.abc import Iterator
 from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common import map_columns, mix, packed, pieces, sum_arrays
+from sparkledger.llm.common import join_groups
 from sparkledger.session import materialize
 
 
@@ -28,16 +23,14 @@ class Rule(NamedTuple):
 #: Words in a URL that mark unwanted sites; URLs with one are the examples of what to reject.
 UNWANTED_WORDS = "adult porn xxx casino bets betting poker pills viagra spam ads payday escort warez".split()
 
-#: Longest context of the models in characters, and bits of the hashed places that count n-grams.
+#: Longest context of the models in characters.
 ORDER = 5
-TABLE_BITS = 21
 
 #: Weight of the shorter context's chances, in characters seen.
 SMOOTHING = 2.0
 
-#: One in this many URLs is held out to set the threshold; URLs of each kind that a model needs at least.
+#: One in this many URLs is held out to set the threshold.
 HELD_OUT = 5
-LEAST_EXAMPLES = 20
 
 #: Share of the held-out accepted URLs that the threshold may reject.
 FALSE_REJECTIONS = 0.001
@@ -63,128 +56,93 @@ def matching_rule(host: Column, path: Column, rules: list[Rule]) -> Column:
     return found
 
 
-def normal(url: str) -> str:
-    """A URL as the models see it: without scheme and query, in lower case, with any digit as 0."""
-    return re.sub("[0-9]", "0", re.split("[?#]", url.partition("://")[2] or url)[0].lower())
-
-
-class Grams(NamedTuple):
-    """All n-grams of some URLs, each URL with ORDER blanks before it and a line end after it."""
+def has_unwanted_word(url: Column) -> Column:
+    return F.lower(url).rlike(rf"(?<![a-z])({'|'.join(UNWANTED_WORDS)})(?![a-z])")
 
-    places: np.ndarray  # by length (0 to ORDER + 1) and last character, the hashed place of the n-gram
-    starts: np.ndarray  # first blank of each URL
-    lengths: np.ndarray  # characters of each URL, with its line end
 
+def grams_of(url: Column) -> Column:
+    """Every character of a URL with the ORDER characters before it, as a list.
 
-def grams_of(urls: list[str]) -> Grams:
-    padded = [" " * ORDER + normal(url) + "\n" for url in urls]
-    sizes = np.array([len(p) for p in padded])
-    codes = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    places = np.zeros((ORDER + 2, len(codes)), np.int32)
-    gram = np.zeros(len(codes), np.uint64)
-    for length in range(1, ORDER + 2):
-        gram = np.roll(gram, 1) * np.uint64(0x9E3779B97F4A7C15) + codes + np.uint64(1)
-        places[length] = mix(gram + np.uint64(length)) >> np.uint64(64 - TABLE_BITS)
-    return Grams(places, np.cumsum(sizes) - sizes, sizes - ORDER)
+    The models see a URL without scheme and query, in lower case and with any digit as 0. Blanks stand
+    before its start, and a line end is its last character.
+    """
+    shown = F.regexp_extract(F.regexp_replace(url, r"(?s)^.*?://", ""), "^[^?#]*", 0)
+    shown = F.translate(F.lower(shown), "123456789", "000000000")
+    padded = F.concat(F.lit(" " * ORDER), shown, F.lit("\n"))
+    return F.regexp_extract_all(padded, F.lit(rf"(?s)(?=(.{{{ORDER + 1}}}))"), F.lit(1))
 
 
-class UrlModel(NamedTuple):
-    """Two variable-order Markov models over characters; high scores speak for rejection.
+def weigh_grams(grams: DataFrame) -> DataFrame:
+    """How much each n-gram's last character speaks for rejection after the characters before it.
 
-    A character's chance after each context is interpolated with its chance after the next shorter one,
-    down to equal chances for any character. ``counts`` has a row for accepted and one for rejected URLs.
+    ``grams`` has one row per n-gram of ORDER + 1 characters, with how often it was seen in ``accepted`` and
+    ``rejected`` URLs. Each kind has a variable-order Markov model: a character's chance after a context is
+    interpolated with its chance after the next shorter one, down to equal chances for any character. The
+    larger kind's counts are scaled down to the smaller's total, so that what neither has seen speaks for
+    neither, and nothing is rejected without examples. Adds ``weight``, the difference of the log chances.
     """
-
-    counts: np.ndarray
-    threshold: float
-
-    def scores(self, urls: list[str]) -> np.ndarray:
-        """Difference of the log-likelihoods per character of each URL."""
-        if not urls:
-            return np.zeros(0)
-        places, starts, lengths = grams_of(urls)
-        logs = []
-        for counts in self.counts:
-            chance = np.full(places.shape[1], 1 / 256)
-            for context, gram in zip(places, places[1:], strict=False):
-                chance = (counts[gram] + SMOOTHING * chance) / (np.roll(counts[context], 1) + SMOOTHING)
-            logs.append(np.log(chance))
-        ends = np.stack([starts + ORDER, starts + ORDER + lengths], 1).ravel()
-        # The blanks before a URL are the odd stretches; the last end lies behind the last character.
-        return np.add.reduceat(np.append(logs[1] - logs[0], 0.0), ends)[::2] / lengths
-
-
-def count_grams(urls: DataFrame) -> np.ndarray:
-    """Count the n-grams of all rows of ``url``, ``rejected``: one row of hashed places per kind."""
-    size = 1 << TABLE_BITS
-
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(2 * size, np.int64)
-        for batch in batches:
-            for piece in pieces(batch):
-                places, starts, lengths = grams_of(piece.column(0).to_pylist())
-                kind = np.repeat(np.array(piece.column(1).to_pylist(), np.int64), lengths + ORDER)
-                counted = np.ones(len(kind), bool)
-                counted[(starts[:, None] + np.arange(ORDER - 1)).ravel()] = False
-                for row in places:
-                    total += np.bincount((kind * size + row)[counted], minlength=2 * size)
-        if total.any():
-            yield pa.RecordBatch.from_pydict({"part": [packed(total)]})
-
-    return sum_arrays(urls.select("url", "rejected").mapInArrow(add_up, "part binary"), 2 * size).reshape(2, size)
-
-
-def train(urls: DataFrame, rejected: Column) -> UrlModel | None:
-    """Count the n-grams of all distinct URLs, accepted and rejected, but for one in ``HELD_OUT``.
-
-    The held-out accepted URLs set the threshold: the lowest score that rejects no more than
-    ``FALSE_REJECTIONS`` of them, and lies above zero. None with fewer than ``LEAST_EXAMPLES`` of a kind.
+    kinds = ("accepted", "rejected")
+    totals = grams.agg(*(F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in kinds)).first()
+    scale = {k: min(totals) / max(1, totals[k]) for k in kinds}
+    shorter = None
+    for size in range(1, ORDER + 2):
+        # A context has one row for each character that ever followed it, so no group is large.
+        seen = grams.groupBy(F.substring("gram", -size, size).alias("gram")).agg(*((F.sum(k) * scale[k]).alias(k) for k in kinds))
+        context = Window.partitionBy(F.substring("gram", 1, size - 1))
+        seen = seen.select("gram", *kinds, *(F.sum(k).over(context).alias(f"{k}_context") for k in kinds))
+        if shorter is None:
+            seen = seen.withColumns({f"{k}_before": F.lit(1 / 256) for k in kinds})
+        else:
+            seen = seen.join(shorter, F.substring("gram", 2, size) == F.col("ending"))
+        chances = {k: (F.col(k) + SMOOTHING * F.col(f"{k}_before")) / (F.col(f"{k}_context") + SMOOTHING) for k in kinds}
+        shorter = seen.select(F.col("gram").alias("ending"), *(chances[k].alias(f"{k}_before") for k in kinds))
+    weights = shorter.select(F.col("ending").alias("gram"), F.log(F.col("rejected_before") / F.col("accepted_before")).alias("weight"))
+    return grams.join(weights, "gram")
+
+
+def score_urls(urls: DataFrame) -> DataFrame:
+    """Score distinct URLs by two character models that learn from them; high scores speak for rejection.
+
+    ``urls`` is a stored table of url_id, rejected (whether the URL is an example of what to reject) and
+    held_out (not to be learned from). All n-grams are counted, so the models grow with the URLs. Returns
+    url_id and score, the difference of the log-likelihoods per character.
     """
-    known = urls.where("url <> ''").select("url", rejected.alias("rejected")).distinct()
-    known = materialize(known.withColumn("held_out", F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0))
-    kinds = known.agg(F.count_if(F.col("rejected")), F.count_if(~F.col("rejected"))).first()
-    if min(kinds) < LEAST_EXAMPLES:
-        return None
-    model = UrlModel(count_grams(known.where("not held_out")).astype(np.float32), math.inf)
-    shared = urls.sparkSession.sparkContext.broadcast(model)
-    scored = map_columns(
-        known.where("held_out and not rejected").select("url"), "score double", lambda: lambda texts: {"score": shared.value.scores(texts)}
+    each = urls.select("url_id", "rejected", "held_out", F.explode(grams_of(F.col("url"))).alias("gram"))
+    learned = ~F.col("held_out")
+    counted = each.groupBy("gram").agg(
+        F.count_if(learned & ~F.col("rejected")).alias("accepted"), F.count_if(learned & F.col("rejected")).alias("rejected"), F.count("*").alias("seen")
     )
-    limit = scored.agg(F.percentile_approx("score", 1 - FALSE_REJECTIONS, 100_000)).first()[0]
-    return model._replace(threshold=math.inf if limit is None else max(0.0, limit))
-
-
-def has_unwanted_word(url: Column) -> Column:
-    return F.lower(url).rlike(rf"(?<![a-z])({'|'.join(UNWANTED_WORDS)})(?![a-z])")
+    weights = materialize(weigh_grams(materialize(counted)).select("gram", "seen", "weight"))
+    # Nearly all URLs share some n-grams, such as the first characters of "www".
+    weighed = join_groups(each.select("url_id", "gram"), weights, "gram", "seen")
+    return weighed.groupBy("url_id").agg(F.avg("weight").alias("score"))
 
 
-def filter_urls(pages: DataFrame, rules: list[Rule], model: UrlModel | None) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[Rule], rejected: Column) -> DataFrame:
     """Allow or block every page by its URL.
 
+    ``rejected`` tells which rows of ``pages`` are examples of URLs to reject; all others are examples of
+    accepted ones. One in ``HELD_OUT`` distinct URLs sets the threshold instead: the lowest score that rejects
+    no more than ``FALSE_REJECTIONS`` of the accepted ones among them, and isn't below zero.
+
     Returns page_id, host, path, rule (such as ``example.net/en/``; NULL if none fits), verdict (the
-    longest fitting rule's, else the models') and score (NULL where a rule decides). Without a model, and
-    for URLs that are NULL or empty, pages that no rule blocks are allowed. Repeated rows are each judged;
-    an empty table gives no rows; other columns are ignored.
+    longest fitting rule's, else the models') and score (NULL where a rule decides). URLs that are NULL or
+    empty have no score and are allowed. Repeated rows are each judged; an empty table gives no rows; other
+    columns are ignored.
     """
-    host, path = host_of(F.col("url")), path_of(F.col("url"))
-    known = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    known = known.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)).select("page_id", "url", "host", "path", "found.*")
-
-    shared = pages.sparkSession.sparkContext.broadcast(model)
-
-    def start():
-        model = shared.value
+    examples = pages.select("url", F.coalesce(rejected, F.lit(False)).alias("rejected")).where("url <> ''")
+    urls = examples.groupBy("url").agg(F.max("rejected").alias("rejected"), F.count("*").alias("url_rows"))
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    urls = materialize(urls.withColumns({"held_out": held_out, "url_id": F.monotonically_increasing_id()}))
+    scored = materialize(urls.join(score_urls(urls), "url_id").select("url", "url_rows", "score", "held_out", "rejected"))
+    limit = scored.where("held_out and not rejected").agg(F.percentile_approx("score", 1 - FALSE_REJECTIONS, 100_000)).first()[0]
 
-        def work(ids: list, urls: list, hosts: list, paths: list, fitting: list, verdicts: list) -> dict:
-            scores: list[float | None] = [None] * len(urls)
-            if model:
-                unruled = [i for i, (u, v) in enumerate(zip(urls, verdicts, strict=True)) if u and not v]
-                for i, score in zip(unruled, model.scores([urls[i] for i in unruled]).tolist(), strict=True):
-                    scores[i] = score
-            judged = [v or ("block" if s is not None and s > model.threshold else "allow") for v, s in zip(verdicts, scores, strict=True)]
-            return {"page_id": ids, "host": hosts, "path": paths, "rule": fitting, "verdict": judged, "score": scores}
-
-        return work
-
-    id_type = pages.schema["page_id"].dataType.simpleString()
-    return map_columns(known, f"page_id {id_type}, host string, path string, rule string, verdict string, score double", start)
+    host, path = host_of(F.col("url")), path_of(F.col("url"))
+    judged = join_groups(pages.select("page_id", "url"), scored.select("url", "url_rows", "score"), "url", "url_rows")
+    judged = judged.select("page_id", "score", host.alias("host"), path.alias("path"))
+    judged = judged.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+    by_score = F.when(F.col("score") > max(0.0, limit or 0.0), "block").otherwise("allow")
+    return judged.select(
+        "page_id", "host", "path", "found.rule", F.coalesce("found.verdict", by_score).alias("verdict"),
+        F.when(F.col("found").isNull(), F.col("score")).alias("score"),
+    )
