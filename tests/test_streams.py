@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from sparkledger.schemas import TRANSACTION_FEED
 from sparkledger.session import read_table
 from sparkledger.streaming import event_sessions, spending_alerts
 
@@ -52,3 +53,16 @@ def test_late_event_joins_two_sessions(spark, scratch):
 def test_impossible_dates_are_none(spark):
     df = spark.createDataFrame([(2018, 2, 31), (2018, 0, 1), (2018, 12, 31), (None, 1, 1), (2018, 1, 123)], "y int, m int, d int")
     assert [str(r[0]) for r in df.select(spending_alerts.real_date("y", "m", "d")).collect()] == ["None", "None", "2018-12-31", "None", "None"]
+
+
+def test_alerts_keep_one_state_row_per_purchase(spark, scratch):
+    rows = spark.range(40).selectExpr(
+        "id as transaction_id", "concat('card-', id div 20) as credit_card_no", "2018 as year", "3 as month", "cast(id % 20 + 1 as int) as day", "if(id < 20, 50D, 10D) as transaction_value"
+    )  # made-up purchases
+    for some in ("transaction_id % 2 = 0", "transaction_id % 2 = 1"):
+        whole = rows.where(some).select(*[F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTION_FEED])
+        whole.coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        found = spending_alerts.spending_alerts_stream(spark, f"{scratch}/in", f"{scratch}/table", f"{scratch}/checkpoint").collect()
+    assert sorted((r["credit_card_no"], r["alert_date"].day, int(r["spent"])) for r in found) == [("card0", day, 350) for day in range(7, 21)]
+    operators = [r["operatorId"] for r in spark.read.format("state-metadata").load(f"{scratch}/checkpoint").select("operatorId").distinct().collect()]
+    assert sum(spark.read.format("statestore").option("operatorId", i).load(f"{scratch}/checkpoint").count() for i in operators) == 40
