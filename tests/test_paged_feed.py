@@ -5,8 +5,10 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.sql.types import StructType
 
 from sparkledger.sources.paged_feed import PagedFeed, land_new_pages
+from sparkledger.sources.web import fetch_details
 
 
 def write_pages(folder, pages: int) -> None:
@@ -39,3 +41,17 @@ def test_unreachable_feed_is_an_error(spark, tmp_path):
     spark.dataSource.register(PagedFeed)
     with pytest.raises(Exception, match="status 0"):
         spark.read.format("paged_feed").option("url", f"file://{tmp_path}/{{page}}.json").load().collect()
+
+
+def test_details_are_fetched_in_the_order_of_their_urls(spark):
+    urls = [f"item/{i}" for i in range(300)]
+    asked = []
+
+    def fetch(url: str) -> tuple[int, str]:
+        asked.append(url)
+        return 200, json.dumps({"in_order": asked == sorted(asked)})
+
+    links = spark.createDataFrame([(u,) for u in [*urls, *urls[:9], None]], "url string")
+    found = fetch_details(links, "url", StructType.fromDDL("in_order boolean"), fetch=fetch, partitions=1).collect()
+    assert sorted(r["url"] for r in found if r["url"]) == sorted([*urls, *urls[:9]])
+    assert all(r["detail"]["in_order"] for r in found if r["url"])
