@@ -10,6 +10,7 @@ run with the same checkpoint fetches only pages that are new.
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,10 @@ from sparkledger.streaming.common import run_until_caught_up
 PAGES = "page bigint, http_status int, body string"
 
 
+#: Where ``pages_per_partition`` isn't set: pages of a partition, at least, and partitions of one read, at most.
+LEAST_PAGES, MOST_PARTITIONS = 20, 64
+
+
 class PageRange(InputPartition):
     def __init__(self, first: int, last: int):
         self.first, self.last = first, last
@@ -34,7 +39,7 @@ class Feed:
     def __init__(self, options: dict[str, str]):
         self.url = options["url"]
         self.pages_key = options.get("pages_key", "total_pages").split(".")
-        self.pages_at_once = int(options.get("pages_per_partition", "20"))
+        self.pages_at_once = int(options.get("pages_per_partition", "0"))
 
     def count_pages(self) -> int:
         status, body = http_get(self.url.format(page=1))
@@ -46,8 +51,8 @@ class Feed:
         return int(found)
 
     def ranges(self, before: int, last: int) -> list[PageRange]:
-        starts = range(before + 1, last + 1, self.pages_at_once)
-        return [PageRange(start, min(start + self.pages_at_once - 1, last)) for start in starts]
+        step = self.pages_at_once or max(LEAST_PAGES, math.ceil((last - before) / MOST_PARTITIONS))
+        return [PageRange(start, min(start + step - 1, last)) for start in range(before + 1, last + 1, step)]
 
     def read(self, partition: PageRange) -> Iterator[tuple]:
         for page in range(partition.first, partition.last + 1):
@@ -71,7 +76,8 @@ class PageStream(Feed, DataSourceStreamReader):
 
 
 class PagedFeed(DataSource):
-    """Options: ``url`` with ``{page}``; ``pages_key``, the dotted key of the number of pages; ``pages_per_partition``.
+    """Options: ``url`` with ``{page}``; ``pages_key``, the dotted key of the number of pages; ``pages_per_partition``,
+    by default 20, or more where a feed has so many new pages that starting tasks would take longer than fetching.
 
     A page that can't be fetched is a row with its status; 0 means no connection.
     """

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql.types import StructType
 
-from sparkledger.sources.paged_feed import PagedFeed, land_new_pages
+from sparkledger.sources.paged_feed import Feed, PagedFeed, land_new_pages
 from sparkledger.sources.web import fetch_details
 
 
@@ -43,6 +43,13 @@ def test_unreachable_feed_is_an_error(spark, tmp_path):
         spark.read.format("paged_feed").option("url", f"file://{tmp_path}/{{page}}.json").load().collect()
 
 
+def test_long_feeds_are_read_in_few_partitions():
+    for before, last in ((0, 100_000), (99_990, 100_000), (0, 1300), (5, 5)):
+        ranges = Feed({"url": "{page}"}).ranges(before, last)
+        assert [page for r in ranges for page in range(r.first, r.last + 1)] == list(range(before + 1, last + 1))
+        assert len(ranges) <= 64
+
+
 def test_details_are_fetched_in_the_order_of_their_urls(spark):
     urls = [f"item/{i}" for i in range(300)]
     asked = []
