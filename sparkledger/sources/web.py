@@ -61,7 +61,8 @@ def fetch_pages(
 def fetch_details(df: DataFrame, url_col: str, schema: StructType, fetch: Fetch = http_get, partitions: int = 8) -> DataFrame:
     """Follow each row's URL to its JSON detail record and join the parsed record back.
 
-    Each distinct URL is fetched once, whatever the number of rows naming it.
+    Each distinct URL is fetched once, whatever the number of rows naming it. Every task fetches a range of
+    URLs in order, so that neighbours, which a server often keeps together, are asked for together.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,8 +73,8 @@ def fetch_details(df: DataFrame, url_col: str, schema: StructType, fetch: Fetch
                 out.append((url, int(status), body))
             yield pd.DataFrame(out, columns=["_url", "_status", "_body"])
 
-    urls = df.select(F.col(url_col).alias("_url")).where(F.col("_url").isNotNull()).distinct().repartition(partitions)
-    fetched = urls.mapInPandas(run, "_url string, _status int, _body string")
+    urls = df.select(F.col(url_col).alias("_url")).where(F.col("_url").isNotNull()).distinct()
+    fetched = urls.repartitionByRange(partitions, "_url").sortWithinPartitions("_url").mapInPandas(run, "_url string, _status int, _body string")
     details = fetched.select(
         "_url", F.col("_status").alias("detail_status"),
         F.when(F.col("_status") == 200, F.from_json("_body", schema)).alias("detail"),
