@@ -53,6 +53,15 @@ def test_fertility_does_not_depend_on_the_language_label(spark, medium):
     assert sorted(found[0].collect()) == sorted(found[1].collect())
 
 
+def test_bands_are_fitted_on_all_labelled_texts(spark):
+    docs = spark.range(9000).selectExpr(
+        "id as doc_id", "if(id % 180 = 0, 'rare', 'common') as lang", "array_join(transform(sequence(1, 60), i -> concat('w', i + if(id % 180 = 0, 0, id))), ' ') as text"
+    )
+    bands = fertility.fit_bands(docs, docs.selectExpr("doc_id", "1 as quality"))
+    assert set(bands) == {"common", "rare"}  # all fifty texts of the rare one are needed for its band
+    assert fertility.judge_quality(docs.where("lang = 'rare'"), bands).where("kept").count() == 50  # equal texts lie at both ends of their band
+
+
 def test_fertility_equals_cutting_whole_texts(texts):
     paths = fertility.paths_of(fertility.VOCABULARIES, None)
     for text in [*texts.values(), "x", "it's  a\n\n b ", "東京都は日本の首都です。" * 20, "a" + " " * 25_000 + "b"]:
