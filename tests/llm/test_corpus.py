@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -13,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.llm import decontamination, fertility, jaccard_join, language_id, packing, queries, sharding
-from sparkledger.llm.common import rank_encoding, token_ids
+from sparkledger.llm.common import packed, rank_encoding, sum_arrays, token_ids
 from sparkledger.llm.components import connected_components
 from sparkledger.session import read_table
 
@@ -285,6 +286,31 @@ def test_sketch_energy_does_not_depend_on_the_tasks(spark):
     assert all(0.5 < e < 2 for e in energy)
 
 
+def test_leak_search_starts_no_workers_for_local_rows(spark):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id bigint, text string")
+    none = spark.range(0).selectExpr("id AS item_id", "'' AS text")
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("leaks", "")
+    try:
+        assert decontamination.find_leaks(docs, none).count() == 0
+        stages = [jobs.getStageInfo(s) for j in jobs.getJobIdsForGroup("leaks") for s in jobs.getJobInfo(j).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert sum(s.numTasks for s in stages if s) <= 3
+
+
+def test_arrays_are_packed_without_copies_and_summed(spark):
+    counts = np.zeros(1 << 20, np.int64)
+    counts[7] = 3
+    tracemalloc.start()
+    part = packed(counts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < counts.nbytes / 4
+    rows = spark.createDataFrame([(bytearray(part),), (bytearray(packed(counts + 0.5)),), (bytearray(part),)], "part binary")
+    assert sum_arrays(rows, 0).tolist() == (3 * counts).tolist()
+
+
 def test_longest_common_subsequence():
     def simple(a: list, b: list) -> int:
         table = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
