@@ -22,7 +22,8 @@ def write_for_lookups(rows: DataFrame, path: str, order: Sequence[str], others:
     between files. A Bloom filter takes up to a megabyte per row group, so ask only for columns with many
     different values that lookups use.
     """
-    writer = rows.repartitionByRange(*order).sortWithinPartitions(*order).write
+    files = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # without a number, Spark merges small ranges
+    writer = rows.repartitionByRange(files, *order).sortWithinPartitions(*order).write
     for column in others:
         writer = writer.option(f"parquet.bloom.filter.enabled#{column}", True)
     writer.option("parquet.bloom.filter.adaptive.enabled", True).parquet(path)
